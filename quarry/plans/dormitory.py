@@ -253,9 +253,10 @@ def load(spark: SparkSession, rooms: DataFrame, students: DataFrame, database: s
     create_table(spark, f"{database}.rooms", ROOMS_COLUMNS, f"{location}/rooms")
     create_table(spark, f"{database}.students", STUDENTS_COLUMNS, f"{location}/students")
     rooms_report = load_table(spark, rooms.select("id", "name"), f"{database}.rooms", "id",
-                              ROOMS_LENGTHS, f"{location}/_report_rooms")
+                              ROOMS_LENGTHS, scratch_path(spark, "rooms-load-report"))
     students_report = load_table(spark, students.select("id", "birthday", "name", "room", "sex"),
-                                 f"{database}.students", "id", STUDENTS_LENGTHS, f"{location}/_report_students")
+                                 f"{database}.students", "id", STUDENTS_LENGTHS,
+                                 scratch_path(spark, "students-load-report"))
     return rooms_report.unionByName(students_report)
 
 

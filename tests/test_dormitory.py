@@ -87,9 +87,7 @@ def test_load_rejects_and_keeps_table(spark, tmp_path):
     bad_rooms = spark.createDataFrame([(1, "R1"), (1, "R1"), (None, "x"), (3, "an-overlong-name")],
                                       "id bigint, name string")
     report = d.load(spark, bad_rooms, students, "dorm_t1", loc)
-    got = sorted((r.table_name, r.id, r.reason, r.n) for r in report.collect())
-    assert got == [("rooms", 1, "repeated_id", 2), ("rooms", 3, "too_long", 1)] or \
-        got == sorted([("rooms", None, "null_id", 1), ("rooms", 1, "repeated_id", 2), ("rooms", 3, "too_long", 1)],
-                      key=lambda t: (t[1] is not None, t))
+    got = {(r.table_name, r.id, r.reason, r.n) for r in report.collect()}
+    assert got == {("rooms", None, "null_id", 1), ("rooms", 1, "repeated_id", 2), ("rooms", 3, "too_long", 1)}
     assert sorted(r.id for r in spark.table("dorm_t1.rooms").collect()) == [1, 2]
     assert spark.table("dorm_t1.students").where(F.col("id") == 1).count() == 1

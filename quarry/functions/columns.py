@@ -33,8 +33,12 @@ def age_years(birthday: ColumnOrName, as_of: dt.date | str | Column) -> Column:
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """``end - start`` in seconds as a double, microseconds included; NULL if either is NULL."""
-    return (F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))) / F.lit(1e6)
+    """``end - start`` in seconds as a double, microseconds included; NULL if either is NULL.
+
+    The difference is taken on the stored values, so zone-less timestamps are never shifted
+    through the session time zone (which would add or lose an hour across a DST change).
+    """
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1e6)
 
 
 def format_day(ts: ColumnOrName) -> Column:

@@ -80,7 +80,7 @@ def top_distinct_values(df: DataFrame, measure: str, k: int, descending: bool =
     """
     order = F.col(measure).desc() if descending else F.col(measure).asc()
     best = (df.where(F.col(measure).isNotNull()).select(measure).distinct().orderBy(order).limit(k))
-    return df.join(F.broadcast(best), measure, "left_semi")
+    return df.join(F.broadcast(best), measure, "left_semi").select(*df.columns)
 
 
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -178,3 +178,21 @@ def exact_percentiles(
             .agg(F.first("_q").alias("q"), F.first("n").alias("n"))
             .select(*by, F.coalesce(*[F.col(f"{k}_n") for k in names]).cast("bigint").alias("n"),
                     *[F.col(f"{k}_q").alias(k) for k in names]))
+
+
+def assign_chunks(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "chunk",
+                  partitions: int | None = None) -> DataFrame:
+    """Cut the rows, in ``order``, into ``k`` contiguous chunks numbered 1..k.
+
+    With ``n`` rows and ``s = floor(n / k)``, chunks 1..k-1 hold ``s`` rows each and chunk
+    ``k`` holds the rest; with fewer rows than chunks every row is in chunk ``k``.  Positions
+    come from ``ordered_scan``, so no single task numbers the whole table.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    scanned = ordered_scan(tagged, [], [*order, "_tie"], running={"_pos": F.lit(1).cast("bigint")},
+                           partitions=partitions)
+    size = F.floor(F.col("_pos_total") / k)
+    chunk = F.when(size == 0, F.lit(k)).otherwise(F.least(F.lit(k).cast("bigint"), F.floor((F.col("_pos") - 1) / size) + 1))
+    return scanned.withColumn(name, chunk.cast("int")).drop("_tie", "_pos", "_pos_total")

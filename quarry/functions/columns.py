@@ -41,9 +41,19 @@ def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1e6)
 
 
+def ntz_text(ts: ColumnOrName) -> Column:
+    """A zone-less timestamp as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, straight from the stored value.
+
+    Formatting functions go through the session time zone, which cannot show a wall-clock
+    time that the zone skips at a DST change; the text cast does not.
+    """
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    return F.when(F.instr(text, ".") == 0, F.concat(text, F.lit(".000000"))).otherwise(F.rpad(text, 26, "0"))
+
+
 def format_day(ts: ColumnOrName) -> Column:
     """The calendar day of a timestamp as ``yyyy-MM-dd``, taken as stored (no zone shift)."""
-    return F.date_format(_col(ts).cast("timestamp_ntz"), "yyyy-MM-dd")
+    return _col(ts).cast("date").cast("string")
 
 
 def strip_non_ascii(text: ColumnOrName) -> Column:
@@ -65,7 +75,9 @@ def fill_missing(c: ColumnOrName, data_type: str, value: str = "-") -> Column:
     col = _col(c)
     if data_type in ("float", "double"):
         col = F.when(~F.isnan(col), col)
-    if data_type.startswith("timestamp"):
+    if data_type == "timestamp_ntz":
+        text = ntz_text(col)
+    elif data_type.startswith("timestamp"):
         text = F.date_format(col, TIMESTAMP_TEXT_FORMAT)
     elif data_type == "date":
         text = F.date_format(col, "yyyy-MM-dd")

@@ -28,10 +28,15 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
 }
 
+# On write, NULL is an empty unquoted field and '' is a quoted "".  On read the parser
+# returns NULL for the former and emptyValue for the latter, but Spark then also turns any
+# value equal to nullValue into NULL; nullValue is therefore left unset (None), so a quoted
+# empty field stays ''.
 CSV_READ_OPTIONS = {
     **CSV_WRITE_OPTIONS,
     "multiLine": "true",
     "emptyValue": "",
+    "nullValue": None,
     "mode": "PERMISSIVE",
 }
 

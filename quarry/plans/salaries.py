@@ -186,6 +186,14 @@ def split_chunks(spark: SparkSession, salaries: DataFrame, k: int, path: str) ->
                        *[F.col(c).try_cast(t).alias(c) for c, t in SALARY_TYPES.items()])
 
 
+SPLIT_CHUNKS_SQL = """
+WITH o AS (SELECT *, row_number() OVER (ORDER BY id) AS pos, count(*) OVER () AS n FROM salaries)
+SELECT CAST(CASE WHEN n // 4 = 0 THEN 4 ELSE least(4, (pos - 1) // (n // 4) + 1) END AS INTEGER) AS chunk, """ + \
+    ", ".join(SALARY_TYPES) + """
+FROM o
+"""
+
+
 def _salaries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "salaries")
 

@@ -81,24 +81,26 @@ def distribution_profile(readings: DataFrame, baseline: float = BASELINE) -> Dat
     sample standard deviation.
 
     The 101 percentiles come from one distributed ranking of the values; the scalar statistics
-    from one aggregate.  Both results are single rows, joined on a constant key.
+    from one aggregate.  Each side is a single row; they are stacked and folded into one row
+    (every column is set on exactly one side), so no join is needed.
     """
     percentiles = {f"q{p}": p / 100.0 for p in range(101)}
     qs = exact_percentiles(readings, [], "calories", percentiles)
     curve = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{p}").alias("q")) for p in range(101)])
     first = F.filter(curve, lambda e: e["q"] > baseline)[0]
-    crossing = qs.select(F.lit(0).alias("_k"), F.col("q50").alias("median"),
-                         first["p"].alias("percentile"), first["q"].alias("percentile_value"))
+    crossing = qs.select(F.col("q50").alias("median"), first["p"].cast("int").alias("percentile"),
+                         first["q"].alias("percentile_value"))
     stats = readings.agg(
-        F.lit(0).alias("_k"),
         (F.avg("calories") - baseline).alias("mean_minus_baseline"),
         (100.0 * F.avg(F.when(F.col("calories").isNotNull(), (F.col("calories") > baseline).cast("double"))))
         .alias("pct_above"),
         F.stddev_samp("calories").alias("stddev"))
-    return (stats.join(F.broadcast(crossing), "_k", "left")
-            .select("mean_minus_baseline", "median", F.col("percentile").cast("int").alias("percentile"),
-                    "percentile_value", (100 - F.col("percentile")).cast("int").alias("pct_above_estimate"),
-                    "pct_above", "stddev"))
+    one_row = stats.unionByName(crossing, allowMissingColumns=True).agg(
+        *[F.max(c).alias(c) for c in ("mean_minus_baseline", "median", "percentile", "percentile_value",
+                                      "pct_above", "stddev")])
+    return one_row.select("mean_minus_baseline", "median", "percentile", "percentile_value",
+                          (100 - F.col("percentile")).cast("int").alias("pct_above_estimate"),
+                          "pct_above", "stddev")
 
 
 DISTRIBUTION_PROFILE_SQL = """

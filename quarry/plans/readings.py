@@ -63,11 +63,12 @@ FROM readings WHERE calories IS NOT NULL GROUP BY device_id
 """
 
 
-def approx_percentiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate calorie median and 90th percentile per device, with the exact count.
 
     Each value returned is one of the device's values whose rank is within ``n / accuracy``
-    of the target rank; the sketch per device stays small however many readings it holds.
+    of the target rank.  The default keeps the rank error ten times inside 1% of ``n``, and
+    the sketch per device stays small (about ``accuracy`` entries) however many readings it holds.
     """
     return (readings.where(F.col("calories").isNotNull()).groupBy(DEVICE)
             .agg(F.count(F.lit(1)).alias("n"),

@@ -312,3 +312,32 @@ def run_late_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_film_category_share(spark: SparkSession, folder: str) -> DataFrame:
     return film_category_share(_t(spark, folder, "film"))
+
+
+def repeat_renters(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per customer: distinct films rented, films rented more than once, and the share of
+    the customer's rentals that repeat a film already rented.  Copies of a rental count once.
+
+    Rentals are counted per (customer, film) first, so a customer with a huge history is
+    combined in every task before the per-customer totals.
+    """
+    per_film = (_distinct_rentals(rental).join(inventory.select("inventory_id", "film_id"), "inventory_id")
+                .groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("_n")))
+    return per_film.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.count_if(F.col("_n") > 1).alias("repeated_films"),
+        ((F.sum("_n") - F.count(F.lit(1))) / F.sum("_n")).alias("repeat_share"))
+
+
+REPEAT_RENTERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rental),
+f AS (SELECT r.customer_id, i.film_id, count(*) AS n FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+      GROUP BY r.customer_id, i.film_id)
+SELECT customer_id, count(*) AS films, count(*) FILTER (WHERE n > 1) AS repeated_films,
+       (sum(n) - count(*)) / sum(n) AS repeat_share
+FROM f GROUP BY customer_id
+"""
+
+
+def run_repeat_renters(spark: SparkSession, folder: str) -> DataFrame:
+    return repeat_renters(_t(spark, folder, "rental"), _t(spark, folder, "inventory"))

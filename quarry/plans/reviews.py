@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import fill_missing, format_day, strip_non_ascii, text_length
+from quarry.functions.columns import elapsed_seconds, fill_missing, format_day, strip_non_ascii, text_length
 from quarry.session import scratch_path
 from quarry.sources import files
 from quarry.sources.tables import read_table
@@ -123,3 +123,25 @@ def run_daily_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export(spark, _reviews(spark, folder), scratch_path(spark, "reviews-csv"))
+
+
+def reply_latency(reviews: DataFrame) -> DataFrame:
+    """Per app version (NULL is one group): replied reviews and the mean and longest wait in
+    hours from review to reply.  Copies of a review (same ``review_id``) count once."""
+    replied = reviews.where(F.col("replied_at").isNotNull()).dropDuplicates(["review_id"])
+    hours = elapsed_seconds("reviewed_at", "replied_at") / 3600.0
+    return replied.groupBy("app_version").agg(
+        F.count(F.lit(1)).alias("replied"), F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"))
+
+
+REPLY_LATENCY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews WHERE replied_at IS NOT NULL)
+SELECT app_version, count(*) AS replied,
+       avg(date_diff('microsecond', reviewed_at, replied_at) / 3600e6) AS mean_hours,
+       max(date_diff('microsecond', reviewed_at, replied_at) / 3600e6) AS max_hours
+FROM r GROUP BY app_version
+"""
+
+
+def run_reply_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return reply_latency(_reviews(spark, folder))

@@ -236,3 +236,27 @@ def run_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_split_chunks(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     return split_chunks(spark, _salaries(spark, folder), k, scratch_path(spark, "salary-chunks"))
+
+
+def remote_share(salaries: DataFrame) -> DataFrame:
+    """Per (work year, company size): distinct records, the share working fully remote
+    (``remote_ratio`` 100) and their mean USD salary.  Copies of a record count once."""
+    records = salaries.dropDuplicates(["id"])
+    remote = F.col("remote_ratio") == 100
+    return records.groupBy("work_year", "company_size").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.avg(remote.cast("double")).alias("remote_share"),
+        F.avg(F.when(remote, F.col("salary_in_usd"))).alias("remote_mean_usd"))
+
+
+REMOTE_SHARE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM salaries)
+SELECT work_year, company_size, count(*) AS records,
+       avg(CASE WHEN remote_ratio = 100 THEN 1.0 ELSE 0.0 END) AS remote_share,
+       avg(CASE WHEN remote_ratio = 100 THEN salary_in_usd END) AS remote_mean_usd
+FROM r GROUP BY work_year, company_size
+"""
+
+
+def run_remote_share(spark: SparkSession, folder: str) -> DataFrame:
+    return remote_share(_salaries(spark, folder))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import bucket_ranges
 from quarry.operators.aggregate import argmax_flag, group_describe
+from quarry.operators.ordered import materialize
 from quarry.operators.relational import rows_at_max
 from quarry.sources.tables import read_table
 
@@ -55,8 +56,8 @@ MALE_MEAN_AGE_SQL = "SELECT avg(CASE WHEN sex = 'Male' THEN age END) AS mean_age
 
 def country_share(census: DataFrame, country: str = "United-States") -> DataFrame:
     """Fraction of people with a recorded native country whose country is ``country``."""
-    return census.agg((F.count_if(F.col("native_country") == country)
-                       / F.count("native_country")).alias("share"))
+    return census.agg(F.try_divide(F.count_if(F.col("native_country") == country),
+                                   F.count("native_country")).cast("double").alias("share"))
 
 
 COUNTRY_SHARE_SQL = """
@@ -250,39 +251,95 @@ def first_rows(census: DataFrame, n: int = 5) -> DataFrame:
 FIRST_ROWS_SQL = "SELECT * FROM census ORDER BY record_id LIMIT 5"
 
 
+# Grouping sets answered by one aggregate in ``answers``; the empty set is the whole table.
+ANSWER_SETS = [["sex"], ["salary"], ["race", "sex"], ["native_country", "salary"], ["age_group"],
+               ["occupation"], ["hours_per_week"], []]
+_ANSWER_KEYS = ["sex", "salary", "race", "native_country", "age_group", "occupation", "hours_per_week"]
+
+
+def _set_id(keys: list[str]) -> int:
+    """The ``grouping_id()`` of a grouping set: one bit per key column that is rolled up."""
+    n = len(_ANSWER_KEYS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_ANSWER_KEYS) if c not in keys)
+
+
 def answers(census: DataFrame) -> DataFrame:
-    """All fourteen questions in one long table ``(question, item, answer)`` of text.
-
-    Questions: 1 people per sex; 2 mean age of men; 3 share from United-States; 4-5 mean and
-    standard deviation of age per income class; 6 higher-education share of high earners;
-    7 age statistics per race and sex, with the oldest Asian-Pac-Islander man; 8 high-earner
-    share by marriage; 9 longest hours and their high-earner share; 10 mean hours per
-    country and income; 11 people per age group; 12-13 high earners per age group and the
-    leading group; 14 people per occupation and the occupations passing the age and hours test.
+    """All fourteen questions from one scan, as a long table ``(question, item, answer)`` of text.
+
+    One grouping-sets aggregate computes every measure for each grouping the questions need
+    (combined map-side, then one shuffle); its small result is written once to the
+    checkpoint folder and each answer is a filter over it.  Questions: 1 people per sex; 2 mean age of men; 3 share from United-States;
+    4-5 mean and standard deviation of age per income class; 6 higher-education share of high
+    earners; 7 oldest Asian-Pac-Islander man; 8 high-earner share by marriage and the higher
+    one; 9 longest hours, their workers and high-earner share; 10 mean hours per country and
+    income; 11 people per age group; 12-13 high earners per age group and the leading group;
+    14 people per occupation and the occupations passing the age and hours test.
     """
+    married = F.coalesce(F.col("marital_status").isin(MARRIED), F.lit(False))
+    known = F.col("salary").isNotNull()
+    high = F.col("salary") == HIGH_INCOME
+    base = census.select(*[c for c in _ANSWER_KEYS if c != "age_group"], "age", "education", "marital_status",
+                         age_group_column().alias("age_group"))
+    aggregated = base.groupingSets(ANSWER_SETS, *_ANSWER_KEYS).agg(
+        F.grouping_id().alias("set_id"),
+        F.count(F.lit(1)).alias("people"),
+        F.avg("age").alias("mean_age"),
+        F.stddev_samp("age").alias("std_age"),
+        F.max("age").alias("max_age"),
+        F.avg("hours_per_week").alias("mean_hours"),
+        F.min("hours_per_week").alias("min_hours"),
+        F.count_if(high).alias("high"),
+        F.count_if(known).alias("known"),
+        F.avg(F.when(F.col("sex") == "Male", F.col("age"))).alias("male_mean_age"),
+        F.try_divide(F.count_if(F.col("native_country") == "United-States"), F.count("native_country"))
+        .cast("double").alias("us_share"),
+        F.avg(F.when(high, F.coalesce(F.col("education").isin(DEGREES), F.lit(False)).cast("double")))
+        .alias("educated_share"),
+        F.avg(F.when(married & known, high.cast("double"))).alias("married_share"),
+        F.avg(F.when(~married & known, high.cast("double"))).alias("unmarried_share"),
+    )
+    # Written once: every answer below reads this small table instead of re-running the scan.
+    grouped = materialize(aggregated, "census-answers")
+
+    def part(keys: list[str]) -> DataFrame:
+        present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys], F.lit(True))
+        return grouped.where((F.col("set_id") == _set_id(keys)) & present)
+
     def rows(q: int, df: DataFrame, item: F.Column, value: F.Column) -> DataFrame:
         return df.select(F.lit(q).alias("question"), item.cast("string").alias("item"),
                          value.cast("string").alias("answer"))
 
-    profile = age_profile(census)
+    whole = part([])
+    by_group = part(["age_group"])
+    earners = by_group.where(F.col("high") > 0)
+    top_group = earners.orderBy(F.col("high").desc(), F.col("age_group")).limit(1)
+    longest = part(["hours_per_week"]).orderBy(F.col("hours_per_week").desc()).limit(1)
+    occupations = part(["occupation"])
     parts = [
-        rows(1, sex_counts(census), F.col("sex"), F.col("n")),
-        rows(2, male_mean_age(census), F.lit("mean_age"), F.col("mean_age")),
-        rows(3, country_share(census), F.lit("share"), F.col("share")),
-        rows(4, age_by_income(census), F.concat_ws(" ", F.col("salary"), F.lit("mean_age")), F.col("mean_age")),
-        rows(5, age_by_income(census), F.concat_ws(" ", F.col("salary"), F.lit("std_age")), F.col("std_age")),
-        rows(6, educated_share(census), F.lit("share"), F.col("share")),
-        rows(7, profile.where((F.col("race") == "Asian-Pac-Islander") & (F.col("sex") == "Male")),
-             F.lit("max_age_asian_pac_islander_male"), F.col("max")),
-        rows(8, marriage_income(census), F.lit("higher"), F.col("higher")),
-        rows(9, max_hours(census), F.concat_ws(" ", F.lit("max_hours"), F.col("max_hours")),
-             F.concat_ws(" ", F.col("workers"), F.col("high_income_share"))),
-        rows(10, hours_by_country(census), F.concat_ws(" ", "native_country", "salary"), F.col("mean_hours")),
-        rows(11, age_groups(census).groupBy("age_group").count(), F.col("age_group"), F.col("count")),
-        rows(12, earners_by_age_group(census), F.col("age_group"), F.col("n")),
-        rows(13, earners_by_age_group(census).where("is_top"), F.lit("top_age_group"), F.col("age_group")),
-        rows(14, occupation_counts(census), F.col("occupation"), F.col("n")),
-        rows(14, occupation_filter(census), F.lit("passes_filter"), F.col("occupation")),
+        rows(1, part(["sex"]), F.col("sex"), F.col("people")),
+        rows(2, whole, F.lit("mean_age_male"), F.col("male_mean_age")),
+        rows(3, whole, F.lit("share_united_states"), F.col("us_share")),
+        rows(4, part(["salary"]), F.concat(F.col("salary"), F.lit(" mean_age")), F.col("mean_age")),
+        rows(5, part(["salary"]), F.concat(F.col("salary"), F.lit(" std_age")), F.col("std_age")),
+        rows(6, whole, F.lit("educated_share_of_high_earners"), F.col("educated_share")),
+        rows(7, part(["race", "sex"]).where((F.col("race") == "Asian-Pac-Islander") & (F.col("sex") == "Male")),
+             F.lit("max_age_asian_pac_islander_male"), F.col("max_age")),
+        rows(8, whole, F.lit("married_share"), F.col("married_share")),
+        rows(8, whole, F.lit("unmarried_share"), F.col("unmarried_share")),
+        rows(8, whole, F.lit("higher"), F.when(F.col("married_share") > F.col("unmarried_share"), "married")
+             .otherwise("not married")),
+        rows(9, longest, F.lit("max_hours"), F.col("hours_per_week")),
+        rows(9, longest, F.lit("workers"), F.col("people")),
+        rows(9, longest, F.lit("high_income_share"),
+             F.when(F.col("known") > 0, F.col("high") / F.col("known")).otherwise(F.lit(0.0))),
+        rows(10, part(["native_country", "salary"]), F.concat_ws(" ", "native_country", "salary"),
+             F.col("mean_hours")),
+        rows(11, by_group, F.col("age_group"), F.col("people")),
+        rows(12, earners, F.col("age_group"), F.col("high")),
+        rows(13, top_group, F.lit("top_age_group"), F.col("age_group")),
+        rows(14, occupations, F.col("occupation"), F.col("people")),
+        rows(14, occupations.where((F.col("mean_age") <= 40) & (F.col("min_hours") > 5)),
+             F.lit("passes_age_and_hours_test"), F.col("occupation")),
     ]
     return reduce(DataFrame.unionByName, parts)
 

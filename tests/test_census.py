@@ -39,3 +39,30 @@ def test_age_group_edges(spark):
 def test_answers_cover_all_questions(spark, sf001):
     got = {r.question for r in c.run_answers(spark, sf001).select("question").distinct().collect()}
     assert got == set(range(1, 15))
+
+
+def test_answers_agree_with_single_queries(spark, odd):
+    census = c._census(spark, odd)
+    rows = c.answers(census).collect()
+    got = {(r.question, r.item): r.answer for r in rows}
+    assert float(got[(2, "mean_age_male")]) == pytest.approx(c.male_mean_age(census).first().mean_age)
+    assert float(got[(3, "share_united_states")]) == pytest.approx(c.country_share(census).first().share)
+    mi = c.marriage_income(census).first()
+    assert float(got[(8, "married_share")]) == pytest.approx(mi.married_share)
+    assert got[(8, "higher")] == mi.higher
+    mh = c.max_hours(census).first()
+    assert int(got[(9, "max_hours")]) == mh.max_hours and int(got[(9, "workers")]) == mh.workers
+    assert float(got[(9, "high_income_share")]) == pytest.approx(mh.high_income_share)
+    for r in c.sex_counts(census).collect():
+        assert int(got[(1, r.sex)]) == r.n
+    top = c.earners_by_age_group(census).where("is_top").first()
+    assert got[(13, "top_age_group")] == top.age_group
+    passing = {r.occupation for r in c.occupation_filter(census).collect()}
+    assert {r.answer for r in rows if r.question == 14 and r.item == "passes_age_and_hours_test"} == passing
+    for r in c.hours_by_country(census).collect():
+        assert float(got[(10, f"{r.native_country} {r.salary}")]) == pytest.approx(r.mean_hours)
+
+
+def test_country_share_without_countries_is_null(spark):
+    df = spark.createDataFrame([(1, None), (2, None)], "record_id bigint, native_country string")
+    assert c.country_share(df).first().share is None

@@ -83,6 +83,18 @@ def top_distinct_values(df: DataFrame, measure: str, k: int, descending: bool =
     return df.join(F.broadcast(best), measure, "left_semi").select(*df.columns)
 
 
+def top_with_ties(df: DataFrame, measure: str, k: int = 1, descending: bool = True) -> DataFrame:
+    """The first ``k`` rows by ``measure`` and every row tied with the last of them.
+
+    These are exactly the rows whose measure value occurs among the first ``k`` rows (a rank
+    with gaps of at most ``k``), so the rows are kept with a semi join against those at most
+    ``k`` values, broadcast.  Rows with a NULL measure never qualify.
+    """
+    order = F.col(measure).desc() if descending else F.col(measure).asc()
+    firsts = df.where(F.col(measure).isNotNull()).select(measure).orderBy(order).limit(k).distinct()
+    return df.join(F.broadcast(firsts), measure, "left_semi").select(*df.columns)
+
+
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of either input, each distinct row once (matched by position)."""
     return a.union(b).distinct()

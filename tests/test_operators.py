@@ -111,3 +111,10 @@ def test_json_lines_and_array_reads(spark, tmp_path):
     (tmp_path / "arr" / "rooms.json").write_text('[\n {"id": 1, "name": "R1"},\n {"id": 2, "name": "R2"}\n]\n')
     back = files.read_json_array(spark, str(tmp_path / "arr"), "id bigint, name string")
     assert sorted(tuple(r) for r in back.collect()) == [(1, "R1"), (2, "R2")]
+
+
+def test_top_with_ties(spark):
+    df = spark.createDataFrame([(i, n) for i, n in enumerate([9, 7, 7, 7, 5, None])], "i int, n int")
+    assert sorted(r.i for r in rel.top_with_ties(df, "n", 2).collect()) == [0, 1, 2, 3]
+    assert sorted(r.i for r in rel.top_with_ties(df, "n", 1).collect()) == [0]
+    assert sorted(r.i for r in rel.top_with_ties(df, "n", 1, descending=False).collect()) == [4]

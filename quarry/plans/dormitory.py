@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import age_years
+from quarry.operators.ordered import materialize
 from quarry.operators.relational import rows_at_max
 from quarry.session import scratch_path
 from quarry.sources import files
@@ -29,28 +30,37 @@ ROOMS_LENGTHS = {"name": 10}
 STUDENTS_LENGTHS = {"name": 50, "sex": 1}
 
 
-def _per_room(students: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per non-NULL room with head count, age sums and extremes, and sex flags."""
+def room_stats(students: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """One row per distinct student room (NULL included): head count, age sum, count and
+    extremes over known birthdays, and the numbers recorded exactly ``M`` and ``F``.
+
+    Every report is derived from this aggregate, which is combined map-side, so even a room
+    holding most students is reduced in every task before it moves.
+    """
     age = age_years("birthday", as_of)
-    return (students.where(F.col("room").isNotNull())
-            .groupBy("room")
+    return (students.groupBy("room")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.sum(age).alias("age_sum"),
                  F.count(age).alias("age_n"),
                  F.min(age).alias("age_min"),
                  F.max(age).alias("age_max"),
-                 F.bool_or(F.coalesce(F.col("sex") == "M", F.lit(False))).alias("has_m"),
-                 F.bool_or(F.coalesce(F.col("sex") == "F", F.lit(False))).alias("has_f")))
+                 F.count_if(F.col("sex") == "M").alias("n_m"),
+                 F.count_if(F.col("sex") == "F").alias("n_f")))
 
 
-def _paired(rooms: DataFrame, students: DataFrame, as_of: dt.date) -> DataFrame:
-    per_room = _per_room(students, as_of)
-    return rooms.join(per_room, rooms["id"] == per_room["room"]).drop(per_room["room"])
+def _paired(rooms: DataFrame, stats: DataFrame) -> DataFrame:
+    """Room rows joined to the statistics of the students naming their id."""
+    occupied = stats.where(F.col("room").isNotNull())
+    return rooms.join(occupied, rooms["id"] == occupied["room"]).drop(occupied["room"])
 
 
 def occupancy(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Students per room name, over students whose room matches a room id, by name."""
-    return (_paired(rooms, students, AS_OF).groupBy("name").agg(F.sum("n").alias("count"))
+    return occupancy_from(rooms, room_stats(students))
+
+
+def occupancy_from(rooms: DataFrame, stats: DataFrame) -> DataFrame:
+    return (_paired(rooms, stats).groupBy("name").agg(F.sum("n").alias("count"))
             .orderBy(F.col("name").asc_nulls_last()))
 
 
@@ -63,7 +73,11 @@ GROUP BY r.name
 
 def youngest(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
     """The ``k`` room names with the lowest mean student age (NULL means last, then by name)."""
-    return (_paired(rooms, students, as_of).groupBy("name")
+    return youngest_from(rooms, room_stats(students, as_of), k)
+
+
+def youngest_from(rooms: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
+    return (_paired(rooms, stats).groupBy("name")
             .agg((F.sum("age_sum") / F.sum("age_n")).alias("average_age"))
             .orderBy(F.col("average_age").asc_nulls_last(), F.col("name").asc_nulls_last())
             .limit(k))
@@ -80,7 +94,11 @@ LIMIT 5
 
 def age_gap(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
     """The ``k`` rooms (by id) with the widest age range; NULL ranges first, then by room."""
-    return (_paired(rooms, students, as_of).groupBy("id")
+    return age_gap_from(rooms, room_stats(students, as_of), k)
+
+
+def age_gap_from(rooms: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
+    return (_paired(rooms, stats).groupBy("id")
             .agg(F.min("name").alias("name"), (F.max("age_max") - F.min("age_min")).alias("difference"))
             .orderBy(F.col("difference").desc_nulls_first(), F.col("id").asc())
             .limit(k)
@@ -100,9 +118,11 @@ LIMIT 5
 
 def mixed(students: DataFrame) -> DataFrame:
     """Rooms with at least one student recorded exactly ``M`` and one exactly ``F``."""
-    return (students.groupBy("room")
-            .agg(F.count_if(F.col("sex") == "M").alias("m"), F.count_if(F.col("sex") == "F").alias("f"))
-            .where((F.col("m") > 0) & (F.col("f") > 0))
+    return mixed_from(room_stats(students))
+
+
+def mixed_from(stats: DataFrame) -> DataFrame:
+    return (stats.where((F.col("n_m") > 0) & (F.col("n_f") > 0))
             .select("room").orderBy(F.col("room").asc_nulls_last()))
 
 
@@ -121,13 +141,13 @@ def room_count(rooms: DataFrame) -> DataFrame:
 ROOM_COUNT_SQL = "SELECT count(*) AS count_rooms FROM rooms"
 
 
-def _room_counts(students: DataFrame) -> DataFrame:
-    return students.where(F.col("room").isNotNull()).groupBy("room").agg(F.count(F.lit(1)).alias("n"))
-
-
 def fullest(students: DataFrame) -> DataFrame:
     """Every room tied for the most student records."""
-    return rows_at_max(_room_counts(students), "n").select("room", F.col("n").alias("max"))
+    return fullest_from(room_stats(students))
+
+
+def fullest_from(stats: DataFrame) -> DataFrame:
+    return rows_at_max(stats.where(F.col("room").isNotNull()), "n").select("room", F.col("n").alias("max"))
 
 
 FULLEST_SQL = """
@@ -138,7 +158,11 @@ SELECT room, n AS max FROM c WHERE n = (SELECT max(n) FROM c)
 
 def empty(rooms: DataFrame, students: DataFrame) -> DataFrame:
     """Distinct room ids that no student names (a NULL id matches a NULL student room)."""
-    return rooms.select(F.col("id").alias("room")).subtract(students.select("room"))
+    return empty_from(rooms, room_stats(students))
+
+
+def empty_from(rooms: DataFrame, stats: DataFrame) -> DataFrame:
+    return rooms.select(F.col("id").alias("room")).subtract(stats.select("room"))
 
 
 EMPTY_SQL = """
@@ -150,7 +174,8 @@ SELECT room FROM students
 
 def occupancy_extremes(students: DataFrame) -> DataFrame:
     """The distinct values among the lowest and highest head counts of occupied rooms."""
-    ends = _room_counts(students).agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
+    ends = (room_stats(students).where(F.col("room").isNotNull())
+            .agg(F.min("n").alias("lo"), F.max("n").alias("hi")))
     return (ends.select(F.explode(F.array_distinct(F.array("lo", "hi"))).alias("occupancy"))
             .where(F.col("occupancy").isNotNull()))
 
@@ -165,8 +190,8 @@ SELECT max(n) FROM c HAVING count(*) > 0
 
 def least_occupied(students: DataFrame) -> DataFrame:
     """Every occupied room tied for the fewest student records, with its rank (always 1)."""
-    return (rows_at_max(_room_counts(students), -F.col("n"))
-            .select(F.lit(1).alias("num"), "room", F.col("n").alias("min")))
+    occupied = room_stats(students).where(F.col("room").isNotNull())
+    return rows_at_max(occupied, -F.col("n")).select(F.lit(1).alias("num"), "room", F.col("n").alias("min"))
 
 
 LEAST_OCCUPIED_SQL = """
@@ -190,12 +215,12 @@ WHERE s.room IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rooms r WHERE r.id = s.ro
 
 def room_summary(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Per occupied room id: name, head count, mean age, age range and M/F mix."""
-    return (_paired(rooms, students, as_of).groupBy("id")
+    return (_paired(rooms, room_stats(students, as_of)).groupBy("id")
             .agg(F.min("name").alias("name"),
                  F.sum("n").alias("students"),
                  (F.sum("age_sum") / F.sum("age_n")).alias("mean_age"),
                  (F.max("age_max") - F.min("age_min")).cast("bigint").alias("age_gap"),
-                 (F.bool_or("has_m") & F.bool_or("has_f")).alias("mixed"))
+                 ((F.sum("n_m") > 0) & (F.sum("n_f") > 0)).alias("mixed"))
             .withColumnRenamed("id", "room"))
 
 
@@ -210,16 +235,18 @@ GROUP BY r.id
 """
 
 
-def reports(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF) -> list[tuple[str, DataFrame]]:
-    """The seven standard reports, named result1 .. result7."""
+def reports(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF,
+            stats: DataFrame | None = None) -> list[tuple[str, DataFrame]]:
+    """The seven standard reports, named result1 .. result7, all from one per-room aggregate."""
+    stats = room_stats(students, as_of) if stats is None else stats
     return [
-        ("result1", occupancy(rooms, students)),
-        ("result2", youngest(rooms, students, as_of)),
-        ("result3", age_gap(rooms, students, as_of)),
-        ("result4", mixed(students)),
+        ("result1", occupancy_from(rooms, stats)),
+        ("result2", youngest_from(rooms, stats)),
+        ("result3", age_gap_from(rooms, stats)),
+        ("result4", mixed_from(stats)),
         ("result5", room_count(rooms)),
-        ("result6", fullest(students)),
-        ("result7", empty(rooms, students)),
+        ("result6", fullest_from(stats)),
+        ("result7", empty_from(rooms, stats)),
     ]
 
 
@@ -227,10 +254,13 @@ def export_reports(spark: SparkSession, rooms: DataFrame, students: DataFrame, d
                    fmt: str = "json", as_of: dt.date = AS_OF) -> DataFrame:
     """Write the seven reports under ``directory`` as JSON or XML; list each with its row count.
 
-    An unknown format raises before anything is written.  The counts are read back from the
-    written files, so they confirm what landed on storage.
+    An unknown format raises before anything is written.  The per-room aggregate is written
+    once and shared by the seven reports, so the students are scanned once.  The counts are
+    read back from the written files, so they confirm what landed on storage.
     """
-    named = reports(rooms, students, as_of)
+    if fmt not in ("json", "xml"):
+        raise ValueError(f"unknown export format {fmt!r}; use 'json' or 'xml'")
+    named = reports(rooms, students, as_of, materialize(room_stats(students, as_of), "dorm-room-stats"))
     paths = files.export_results(named, directory, fmt)
     counted = []
     for (name, df), path in zip(named, paths):

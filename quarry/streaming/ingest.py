@@ -82,9 +82,13 @@ def publish_batches(transform: Callable[[DataFrame], DataFrame], published: str,
 
 def clean_landed_files(spark: SparkSession, landing: str, schema: StructType | str,
                        transform: Callable[[DataFrame], DataFrame], published: str, checkpoint: str,
-                       trigger: str = "once", files_per_batch: int | None = 1,
+                       trigger: str = "once", files_per_batch: int | None = None,
                        on_empty: Callable[[int], None] | None = None) -> StreamingQuery:
-    """Clean CSV files as they land and publish the cleaned rows, skipping empty input."""
+    """Clean CSV files as they land and publish the cleaned rows, skipping empty input.
+
+    Emptiness is judged per batch.  ``files_per_batch=1`` reports every empty file on its
+    own; leaving it unset lets a batch take every available file, which suits many small files.
+    """
     rows = read_landed_csv(spark, landing, schema, files_per_batch=files_per_batch)
     writer = (rows.writeStream.foreachBatch(publish_batches(transform, published, on_empty))
               .option("checkpointLocation", checkpoint))

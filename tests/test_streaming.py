@@ -24,7 +24,7 @@ def test_clean_stream_restarts_without_loss_or_repeats(spark, tmp_path):
 
     def run():
         ingest.clean_landed_files(spark, landing, rv.REVIEW_SCHEMA, rv.clean_rows, published, ck1,
-                                  on_empty=empties.append)
+                                  files_per_batch=1, on_empty=empties.append)
         ingest.load_published(spark, published, CLEAN_SCHEMA, docs, ck2)
 
     files.write_csv(_reviews(spark, 0, 6).coalesce(2), landing, mode="append")

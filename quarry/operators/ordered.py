@@ -44,48 +44,66 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 def ordered_scan(
     df: DataFrame,
     by: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[str | Column],
     running: Mapping[str, Column] | None = None,
     previous: Mapping[str, Sequence[str]] | None = None,
+    changes: Mapping[str, Sequence[str]] | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add running sums and previous-row values within each ``by`` group, in ``order`` order.
+    """Add running sums, previous-row values and change counts within ``by`` groups, in ``order``.
 
     ``running`` maps a new column name to a numeric expression; the new column holds the sum
     of that expression over the group's rows up to and including this one, and
     ``<name>_total`` holds the group's total.  ``previous`` maps a new column name to a list
     of columns; the new column is a struct of those columns taken from the preceding row of
-    the group, or NULL for the group's first row.  ``order`` should make rows unique within
-    a group (add a tie-breaking column) so that "preceding" is well defined.
+    the group, or NULL for the group's first row.  ``changes`` maps a new column name to a
+    list of columns; the new column counts the rows up to this one whose values differ from
+    the preceding row's (NULL equal to NULL; the group's first row counts), which numbers
+    runs of equal values 1, 2, ...  ``order`` should make rows unique within a group (add a
+    tie-breaking column) so that "preceding" is well defined.
     """
     running = dict(running or {})
     previous = dict(previous or {})
+    changes = dict(changes or {})
     by = list(by)
     order = list(order)
     n = partitions or default_partitions(df.sparkSession)
 
-    value_cols = {f"_v_{k}": v for k, v in running.items()}
-    prev_cols = {f"_p_{k}": F.struct(*cols) for k, cols in previous.items()}
-    base = df.withColumns({**value_cols, **prev_cols}) if (value_cols or prev_cols) else df
+    base_cols = {f"_v_{k}": v for k, v in running.items()}
+    base_cols.update({f"_p_{k}": F.struct(*cols) for k, cols in previous.items()})
+    base_cols.update({f"_q_{k}": F.struct(*cols) for k, cols in changes.items()})
+    base = df.withColumns(base_cols) if base_cols else df
     sliced = materialize(
         base.repartitionByRange(n, *by, *order).withColumn(_PART, F.spark_partition_id()), "slices")
 
+    # Local pass: each (slice, group) is scanned on its own.
     local_w = Window.partitionBy(_PART, *by).orderBy(*order)
     upto = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local_exprs: dict[str, Column] = {"_first": F.row_number().over(local_w) == 1}
+    first_pass: dict[str, Column] = {"_first": F.row_number().over(local_w) == 1}
     for k in running:
-        local_exprs[f"_c_{k}"] = F.sum(f"_v_{k}").over(upto)
+        first_pass[f"_c_{k}"] = F.sum(f"_v_{k}").over(upto)
     for k in previous:
-        local_exprs[f"_l_{k}"] = F.lag(f"_p_{k}").over(local_w)
-    local = sliced.withColumns(local_exprs)
-
-    # One summary row per (slice, group): the slice's sums and its last row's values.
+        first_pass[f"_l_{k}"] = F.lag(f"_p_{k}").over(local_w)
+    for k in changes:
+        first_pass[f"_f_{k}"] = (~F.lag(f"_q_{k}").over(local_w).eqNullSafe(F.col(f"_q_{k}"))).cast("bigint")
+    local = sliced.withColumns(first_pass)
+    if changes:
+        local = local.withColumns({f"_cc_{k}": F.sum(f"_f_{k}").over(upto) for k in changes})
+
+    # One summary row per (slice, group): its sums, first and last values and change count.
+    order_key = F.struct(*[c for c in order if isinstance(c, str)]) if all(isinstance(c, str) for c in order) \
+        else None
     edge_aggs = [F.sum(f"_v_{k}").alias(f"_s_{k}") for k in running]
-    order_key = F.struct(*order)
-    edge_aggs += [F.max_by(f"_p_{k}", order_key).alias(f"_e_{k}") for k in previous]
+    if previous or changes:
+        if order_key is None:
+            raise ValueError("previous values and change counts need plain ascending order columns")
+        edge_aggs += [F.max_by(f"_p_{k}", order_key).alias(f"_e_{k}") for k in previous]
+        edge_aggs += [F.min_by(f"_q_{k}", order_key).alias(f"_fq_{k}") for k in changes]
+        edge_aggs += [F.max_by(f"_q_{k}", order_key).alias(f"_eq_{k}") for k in changes]
+        edge_aggs += [F.sum(f"_f_{k}").alias(f"_fs_{k}") for k in changes]
     if not edge_aggs:
         edge_aggs = [F.count(F.lit(1)).alias("_rows")]
-    edges = sliced.groupBy(_PART, *by).agg(*edge_aggs)
+    edges = local.groupBy(_PART, *by).agg(*edge_aggs)
     group_w = Window.partitionBy(*by).orderBy(_PART)
     before = group_w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
@@ -95,7 +113,18 @@ def ordered_scan(
         carry[f"{k}_total"] = F.sum(f"_s_{k}").over(whole)
     for k in previous:
         carry[f"_b_{k}"] = F.lag(f"_e_{k}").over(group_w)
-    edges = edges.withColumns(carry).select(_PART, *by, *carry.keys())
+    for k in changes:
+        # A slice's first row continues the previous slice's last value: not a change after all.
+        carry[f"_x_{k}"] = F.when(F.lag(f"_eq_{k}").over(group_w).eqNullSafe(F.col(f"_fq_{k}")),
+                                  F.lit(-1)).otherwise(F.lit(0)).cast("bigint")
+    edges = edges.withColumns(carry)
+    if changes:
+        adjusted = {k: F.col(f"_fs_{k}") + F.col(f"_x_{k}") for k in changes}
+        edges = edges.withColumns(
+            {f"_y_{k}": F.coalesce(F.sum(adjusted[k]).over(before), F.lit(0)) for k in changes}
+            | {f"{k}_total": F.sum(adjusted[k]).over(whole) for k in changes})
+    keep = [c for c in edges.columns if c.startswith(("_o_", "_b_", "_x_", "_y_")) or c.endswith("_total")]
+    edges = edges.select(_PART, *by, *keep)
 
     nullable = {f.name for f in df.schema.fields if f.nullable}
     if any(c in nullable for c in by):
@@ -111,8 +140,11 @@ def ordered_scan(
         out[k] = F.col(f"_o_{k}") + F.col(f"_c_{k}")
     for k in previous:
         out[k] = F.when(F.col("_first"), F.col(f"_b_{k}")).otherwise(F.col(f"_l_{k}"))
+    for k in changes:
+        out[k] = F.col(f"_y_{k}") + F.col(f"_cc_{k}") + F.col(f"_x_{k}")
     result = joined.withColumns(out)
-    helpers = [c for c in result.columns if c.startswith(("_v_", "_p_", "_c_", "_l_", "_o_", "_b_"))]
+    helpers = [c for c in result.columns
+               if c.startswith(("_v_", "_p_", "_q_", "_c_", "_l_", "_f_", "_cc_", "_o_", "_b_", "_x_", "_y_"))]
     return result.drop(_PART, "_first", *helpers)
 
 

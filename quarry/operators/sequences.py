@@ -31,14 +31,10 @@ def run_length_encode(df: DataFrame, by: Sequence[str], order: Sequence[str], va
     """Runs of equal consecutive values per series: ``(by..., run, value, length)``.
 
     NULL equals NULL.  A new run starts where the value differs from the predecessor's; the
-    run number is the running count of starts, and each run is then one grouped aggregate.
+    run number is the running count of starts, taken in one ordered scan, and each run is
+    then one grouped aggregate.
     """
-    with_prev = ordered_scan(df, by, order, previous={"_prev": [value]})
-    starts = with_prev.withColumn(
-        "_start",
-        (F.col("_prev").isNull() | ~F.col(f"_prev.{value}").eqNullSafe(F.col(value))).cast("int"),
-    ).drop("_prev")
-    numbered = ordered_scan(starts, by, order, running={"run": F.col("_start")}).drop("run_total", "_start")
+    numbered = ordered_scan(df, by, order, changes={"run": [value]}).drop("run_total")
     return (numbered.groupBy(*by, "run")
             .agg(F.max(value).alias("value"), F.count(F.lit(1)).alias("length"))
             .select(*by, F.col("run").cast("int").alias("run"), "value", "length"))

@@ -56,3 +56,13 @@ def test_chunks_with_repeated_keys(spark):
     df = spark.range(10).select(F.lit(1).alias("k"))
     sizes = assign_chunks(df, ["k"], 3).groupBy("chunk").count().orderBy("chunk").collect()
     assert [(r.chunk, r["count"]) for r in sizes] == [(1, 3), (2, 3), (3, 4)]
+
+
+def test_change_counts_number_runs(spark, skewed):
+    pdf, df = skewed
+    runs = df.withColumn("w", F.floor(F.col("v") / 20))  # few distinct values, so runs are long
+    out = ordered_scan(runs, ["g"], ["s"], changes={"run": ["w"]}, partitions=7).toPandas()
+    out = out.assign(g=out.g.fillna(-1)).sort_values(["g", "s"])
+    want = out.groupby("g").w.transform(lambda x: (x != x.shift()).cumsum())
+    assert (out.run.values == want.values).all()
+    assert (out.run_total.values == out.groupby("g").run.transform("max").values).all()

@@ -25,7 +25,8 @@ def reports() -> dict[str, tuple[object, str]]:
     for module_name in MODULES:
         module = importlib.import_module(f"quarry.plans.{module_name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith("run_") and fn.__module__ == module.__name__:
+            params = list(inspect.signature(fn).parameters)
+            if name.startswith("run_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "folder"]:
                 doc = inspect.getdoc(fn) or inspect.getdoc(getattr(module, name[4:], None)) or ""
                 found[f"{module_name}.{name[4:]}"] = (fn, doc.split("\n")[0])
     return found

@@ -25,7 +25,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import default_partitions, scratch_path
+from quarry.session import scratch_path
 
 _PART = "_slice"
 
@@ -67,14 +67,16 @@ def ordered_scan(
     changes = dict(changes or {})
     by = list(by)
     order = list(order)
-    n = partitions or default_partitions(df.sparkSession)
 
     base_cols = {f"_v_{k}": v for k, v in running.items()}
     base_cols.update({f"_p_{k}": F.struct(*cols) for k, cols in previous.items()})
     base_cols.update({f"_q_{k}": F.struct(*cols) for k, cols in changes.items()})
     base = df.withColumns(base_cols) if base_cols else df
-    sliced = materialize(
-        base.repartitionByRange(n, *by, *order).withColumn(_PART, F.spark_partition_id()), "slices")
+    # Without an explicit count, adaptive execution merges neighbouring small ranges into
+    # slices of the advisory size; merged ranges stay contiguous, so slice order is kept.
+    ranged = (base.repartitionByRange(partitions, *by, *order) if partitions
+              else base.repartitionByRange(*by, *order))
+    sliced = materialize(ranged.withColumn(_PART, F.spark_partition_id()), "slices")
 
     # Local pass: each (slice, group) is scanned on its own.
     local_w = Window.partitionBy(_PART, *by).orderBy(*order)

@@ -243,6 +243,28 @@ VALUE_SHARES_SQL = " UNION ALL ".join(
     f"FROM census WHERE {c} IS NOT NULL GROUP BY {c}" for c in CATEGORICAL)
 
 
+def hours_by_occupation(census: DataFrame) -> DataFrame:
+    """Per occupation: people, mean weekly hours and the exact quartiles of weekly hours.
+
+    Weekly hours take fewer than a hundred values, so the exact percentile buffer stays small
+    however many people an occupation holds.
+    """
+    hours = F.col("hours_per_week")
+    return (census.where(F.col("occupation").isNotNull() & hours.isNotNull()).groupBy("occupation")
+            .agg(F.count(F.lit(1)).alias("people"), F.avg(hours).alias("mean_hours"),
+                 F.percentile(hours, [0.25, 0.5, 0.75]).alias("_q"))
+            .select("occupation", "people", "mean_hours", F.col("_q")[0].alias("p25"),
+                    F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75")))
+
+
+HOURS_BY_OCCUPATION_SQL = """
+SELECT occupation, count(*) AS people, avg(hours_per_week) AS mean_hours,
+       quantile_cont(hours_per_week, 0.25) AS p25, quantile_cont(hours_per_week, 0.5) AS p50,
+       quantile_cont(hours_per_week, 0.75) AS p75
+FROM census WHERE occupation IS NOT NULL AND hours_per_week IS NOT NULL GROUP BY occupation
+"""
+
+
 def first_rows(census: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` person records with the smallest record number."""
     return census.orderBy("record_id").limit(n)
@@ -404,6 +426,10 @@ def run_value_shares(spark: SparkSession, folder: str) -> DataFrame:
     return value_shares(_census(spark, folder))
 
 
+def run_hours_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    return hours_by_occupation(_census(spark, folder))
+
+
 def run_first_rows(spark: SparkSession, folder: str) -> DataFrame:
     return first_rows(_census(spark, folder))
 

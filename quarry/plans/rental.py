@@ -341,3 +341,63 @@ FROM f GROUP BY customer_id
 
 def run_repeat_renters(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_renters(_t(spark, folder, "rental"), _t(spark, folder, "inventory"))
+
+
+def store_monthly(rental: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per store and calendar month of the rental date: rentals, open rentals and returned
+    seconds (copies of a rental once).  Rentals are reduced per (copy, month) before the join."""
+    month = F.date_format(F.col("rental_date").cast("date"), "yyyy-MM")
+    per_copy = (_distinct_rentals(rental).groupBy("inventory_id", month.alias("month"))
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     F.count_if(F.col("return_date").isNull()).alias("_open"),
+                     F.sum(elapsed_seconds("rental_date", "return_date")).alias("_secs")))
+    return (per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id", "month")
+            .agg(F.sum("_n").alias("rentals"), F.sum("_open").alias("open_rentals"),
+                 F.sum("_secs").alias("rent_seconds")))
+
+
+STORE_MONTHLY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rental)
+SELECT i.store_id, strftime(CAST(r.rental_date AS DATE), '%Y-%m') AS month, count(*) AS rentals,
+       count(*) FILTER (WHERE r.return_date IS NULL) AS open_rentals,
+       sum(date_diff('microsecond', r.rental_date, r.return_date) / 1e6) AS rent_seconds
+FROM r JOIN inventory i ON i.inventory_id = r.inventory_id
+GROUP BY 1, 2
+"""
+
+
+def late_rate_by_category(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Per film category: returned rentals, those kept longer than the film's rental
+    duration, and their share (copies of a rental once; films without a category left out)."""
+    span_days = elapsed_seconds("rental_date", "return_date") / SECONDS_PER_DAY
+    copies = (inventory.select("inventory_id", "film_id")
+              .join(film.where(F.col("category").isNotNull()).select("film_id", "category", "rental_duration"),
+                    "film_id"))
+    returned = _distinct_rentals(rental).where(F.col("return_date").isNotNull())
+    return (returned.join(copies, "inventory_id")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("returned"),
+                 F.count_if(span_days > F.col("rental_duration")).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("returned")))
+
+
+LATE_RATE_BY_CATEGORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rental WHERE return_date IS NOT NULL)
+SELECT f.category, count(*) AS returned,
+       count(*) FILTER (WHERE date_diff('microsecond', r.rental_date, r.return_date) / 1e6 / 86400.0
+                              > f.rental_duration) AS late,
+       count(*) FILTER (WHERE date_diff('microsecond', r.rental_date, r.return_date) / 1e6 / 86400.0
+                              > f.rental_duration) / count(*) AS late_share
+FROM r JOIN inventory i ON i.inventory_id = r.inventory_id JOIN film f ON f.film_id = i.film_id
+WHERE f.category IS NOT NULL
+GROUP BY f.category
+"""
+
+
+def run_store_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return store_monthly(_t(spark, folder, "rental"), _t(spark, folder, "inventory"))
+
+
+def run_late_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return late_rate_by_category(_t(spark, folder, "rental"), _t(spark, folder, "inventory"), _t(spark, folder, "film"))

@@ -4,6 +4,7 @@ from quarry.plans import census as c
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (c.run_hours_by_occupation, c.HOURS_BY_OCCUPATION_SQL),
     (c.run_sex_counts, c.SEX_COUNTS_SQL),
     (c.run_male_mean_age, c.MALE_MEAN_AGE_SQL),
     (c.run_country_share, c.COUNTRY_SHARE_SQL),

@@ -6,6 +6,8 @@ from quarry.plans import rental as r
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (r.run_store_monthly, r.STORE_MONTHLY_SQL),
+    (r.run_late_rate_by_category, r.LATE_RATE_BY_CATEGORY_SQL),
     (r.run_repeat_renters, r.REPEAT_RENTERS_SQL),
     (r.run_films_per_category, r.FILMS_PER_CATEGORY_SQL),
     (r.run_top_actors, r.TOP_ACTORS_SQL),

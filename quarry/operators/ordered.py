@@ -15,7 +15,8 @@ recomputed after an executor loss) see the same slices, and cuts the lineage the
 Built on it:
 
 * ``row_index``          -- a global 1-based position in a total order (no single-task window);
-* ``exact_percentiles``  -- linear-interpolated percentiles per group from value counts.
+* ``exact_percentiles``  -- linear-interpolated percentiles per group from value counts;
+* ``assign_chunks``      -- contiguous chunks of ``floor(n / k)`` rows in a total order.
 """
 
 from __future__ import annotations
@@ -30,10 +31,6 @@ from quarry.session import scratch_path
 _PART = "_slice"
 
 
-def _as_cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back."""
     path = scratch_path(df.sparkSession, purpose)
@@ -93,8 +90,8 @@ def ordered_scan(
         local = local.withColumns({f"_cc_{k}": F.sum(f"_f_{k}").over(upto) for k in changes})
 
     # One summary row per (slice, group): its sums, first and last values and change count.
-    order_key = F.struct(*[c for c in order if isinstance(c, str)]) if all(isinstance(c, str) for c in order) \
-        else None
+    plain_order = all(isinstance(c, str) for c in order)
+    order_key = F.struct(*order) if plain_order else None
     edge_aggs = [F.sum(f"_v_{k}").alias(f"_s_{k}") for k in running]
     if previous or changes:
         if order_key is None:

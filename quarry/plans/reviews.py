@@ -2,7 +2,8 @@
 
 Cleaning turns every column into text (NULL becomes ``-``), deletes every non-ASCII
 character from the review text and orders rows by review time.  The reports then count
-texts, pick short texts and average the rating per day.
+texts, pick short texts, average the rating per day and measure how long replies take; a CSV
+round trip keeps every awkward text intact.
 """
 
 from __future__ import annotations

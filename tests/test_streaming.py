@@ -55,3 +55,24 @@ def test_ingest_appends_and_archives(spark, tmp_path):
     assert got == sorted(rows + rows)
     archived = [p for p in (tmp_path / "archive").rglob("*.csv")]
     assert archived, "no ingested file was archived"
+
+
+def test_failed_batch_is_replayed_once(spark, tmp_path):
+    landing, published, ck = str(tmp_path / "landing"), str(tmp_path / "published"), str(tmp_path / "ck")
+    files.write_csv(_reviews(spark, 0, 4).coalesce(1), landing, mode="append")
+    files.write_csv(_reviews(spark, 4, 4).coalesce(1), landing, mode="append")
+    calls = {"n": 0}
+
+    def flaky(batch):
+        calls["n"] += 1
+        if calls["n"] == 2:  # the second batch fails after the first has been published
+            raise RuntimeError("simulated failure while cleaning")
+        return rv.clean_rows(batch)
+
+    try:
+        ingest.clean_landed_files(spark, landing, rv.REVIEW_SCHEMA, flaky, published, ck, files_per_batch=1)
+    except Exception:
+        pass
+    ingest.clean_landed_files(spark, landing, rv.REVIEW_SCHEMA, rv.clean_rows, published, ck, files_per_batch=1)
+    got = sorted(map(tuple, spark.read.schema(CLEAN_SCHEMA).parquet(ingest.published_glob(published)).collect()))
+    assert got == sorted(map(tuple, rv.clean_rows(_reviews(spark, 0, 8)).collect()))

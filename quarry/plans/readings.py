@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import contains_all, not_constant, replace_value
 from quarry.functions.columns import negate_between as negate_expr
 from quarry.operators.aggregate import global_stats as table_stats
-from quarry.operators.ordered import exact_percentiles
+from quarry.operators.ordered import exact_percentiles, ordered_scan
 from quarry.operators.sequences import diagonal_product as diagonal_expr
 from quarry.operators.sequences import max_after_zero as max_after_zero_op
 from quarry.operators.sequences import run_length_encode, same_elements as same_elements_op, value_histogram
@@ -312,3 +312,42 @@ def run_level_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_same_elements(spark: SparkSession, folder: str) -> DataFrame:
     return same_elements(_readings(spark, folder))
+
+
+def daily_activity(readings: DataFrame) -> DataFrame:
+    """Per device and calendar day of ``taken_at``: readings, mean calories, and the longest run
+    of consecutive level-0 readings (in seq order within the day; 0 if the day has none).
+
+    Runs are numbered with one ordered scan over (device, day), so a device that reports all
+    day long is still split across tasks.
+    """
+    day = F.col("taken_at").cast("date")
+    with_day = readings.select(DEVICE, *ORDER, "calories", "level", day.alias("day"))
+    numbered = ordered_scan(with_day, [DEVICE, "day"], ORDER, changes={"_run": ["level"]})
+    idle = (numbered.where(F.col("level") == 0).groupBy(DEVICE, "day", "_run")
+            .agg(F.count(F.lit(1)).alias("_len"))
+            .groupBy(DEVICE, "day").agg(F.max("_len").alias("longest_idle_run")))
+    totals = with_day.groupBy(DEVICE, "day").agg(F.count(F.lit(1)).alias("readings"),
+                                                  F.avg("calories").alias("mean_calories"))
+    return (totals.join(idle, [DEVICE, "day"], "left")
+            .select(DEVICE, F.col("day").cast("string").alias("day"), "readings", "mean_calories",
+                    F.coalesce("longest_idle_run", F.lit(0)).cast("bigint").alias("longest_idle_run")))
+
+
+DAILY_ACTIVITY_SQL = """
+WITH d AS (SELECT device_id, seq, reading_id, calories, level, CAST(taken_at AS DATE) AS day FROM readings),
+o AS (SELECT *, row_number() OVER w = 1 OR level IS DISTINCT FROM lag(level) OVER w AS start
+      FROM d WINDOW w AS (PARTITION BY device_id, day ORDER BY seq, reading_id)),
+n AS (SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY device_id, day ORDER BY seq, reading_id
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM o),
+idle AS (SELECT device_id, day, max(len) AS longest FROM (
+           SELECT device_id, day, run, count(*) AS len FROM n WHERE level = 0 GROUP BY device_id, day, run)
+         GROUP BY device_id, day)
+SELECT t.device_id, CAST(t.day AS VARCHAR) AS day, t.readings, t.mean_calories, coalesce(i.longest, 0) AS longest_idle_run
+FROM (SELECT device_id, day, count(*) AS readings, avg(calories) AS mean_calories FROM d GROUP BY device_id, day) t
+LEFT JOIN idle i ON i.device_id = t.device_id AND i.day = t.day
+"""
+
+
+def run_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return daily_activity(_readings(spark, folder))

@@ -146,3 +146,29 @@ FROM r GROUP BY app_version
 
 def run_reply_latency(spark: SparkSession, folder: str) -> DataFrame:
     return reply_latency(_reviews(spark, folder))
+
+
+def version_ratings(reviews: DataFrame, short_length: int = 5) -> DataFrame:
+    """Per app version (NULL is one group): reviews (copies once), mean score, the share that
+    got a reply, and the share whose cleaned text has fewer than ``short_length`` characters."""
+    records = reviews.dropDuplicates(["review_id"])
+    cleaned_text = strip_non_ascii(F.coalesce(F.col("content"), F.lit(MISSING)))
+    return records.groupBy("app_version").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("score").alias("mean_score"),
+        F.avg(F.col("replied_at").isNotNull().cast("double")).alias("replied_share"),
+        F.avg((text_length(cleaned_text) < short_length).cast("double")).alias("short_share"))
+
+
+VERSION_RATINGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews)
+SELECT app_version, count(*) AS reviews, avg(score) AS mean_score,
+       avg(CASE WHEN replied_at IS NOT NULL THEN 1.0 ELSE 0.0 END) AS replied_share,
+       avg(CASE WHEN length(regexp_replace(coalesce(content, '-'), '[^\\x00-\\x7F]', '', 'g')) < 5
+           THEN 1.0 ELSE 0.0 END) AS short_share
+FROM r GROUP BY app_version
+"""
+
+
+def run_version_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return version_ratings(_reviews(spark, folder))

@@ -8,6 +8,7 @@ from quarry.plans import readings as rd
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
+    (rd.run_daily_activity, rd.DAILY_ACTIVITY_SQL),
     (rd.run_global_stats, rd.GLOBAL_STATS_SQL),
     (rd.run_device_stats, rd.DEVICE_STATS_SQL),
     (rd.run_device_percentiles, rd.DEVICE_PERCENTILES_SQL),

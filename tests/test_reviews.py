@@ -6,6 +6,7 @@ from quarry.plans import reviews as rv
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (rv.run_version_ratings, rv.VERSION_RATINGS_SQL),
     (rv.run_reply_latency, rv.REPLY_LATENCY_SQL),
     (rv.run_clean, rv.CLEAN_SQL),
     (rv.run_top_comments, rv.TOP_COMMENTS_SQL),

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import elapsed_seconds
+from quarry.operators.ordered import ordered_scan
 
 
 def global_stats(df: DataFrame, column: str) -> DataFrame:
@@ -55,11 +56,12 @@ def sum_duration(df: DataFrame, by: Sequence[str], start: str, end: str, name: s
 def value_shares(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-NULL value's fraction of the non-NULL rows (within ``by`` groups if given).
 
-    The window runs over the aggregated value counts, one row per distinct value.
+    Values are counted first (combined map-side); the totals come from an ordered scan over
+    those counts, so not even the list of distinct values has to pass through one task.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy(*by)) if by else F.sum("_n").over(Window.partitionBy())
-    return counts.select(*by, column, (F.col("_n") / total).alias("share"))
+    totals = ordered_scan(counts, by, [column], running={"_all": F.col("_n")})
+    return totals.select(*by, column, (F.col("_n") / F.col("_all_total")).alias("share"))
 
 
 def sample_stddev(column: str) -> Column:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import bucket_ranges
 from quarry.operators.aggregate import argmax_flag, group_describe
+from quarry.operators.aggregate import value_shares as shares_of_values
 from quarry.operators.ordered import materialize
 from quarry.operators.relational import rows_at_max
 from quarry.sources.tables import read_table
@@ -227,15 +228,12 @@ HAVING avg(age) <= 40 AND min(hours_per_week) > 5
 def value_shares(census: DataFrame, columns: list[str] = CATEGORICAL) -> DataFrame:
     """Each value's fraction of the recorded values, for every categorical column.
 
-    The table is unpivoted to (column, value), counted with map-side combining, and each
-    count is divided by its column's total with a window over the aggregated counts.
+    The table is unpivoted to (column, value) and handed to the general share operator, which
+    counts with map-side combining and takes each column's total from an ordered scan.
     """
     long = census.select(*[F.col(c).cast("string") for c in columns]).unpivot(
         [], columns, "column_name", "value")
-    counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return counts.select("column_name", "value",
-                         (F.col("_n") / F.sum("_n").over(Window.partitionBy("column_name"))).alias("share"))
+    return shares_of_values(long, "value", by=["column_name"])
 
 
 VALUE_SHARES_SQL = " UNION ALL ".join(

@@ -66,3 +66,14 @@ def test_change_counts_number_runs(spark, skewed):
     want = out.groupby("g").w.transform(lambda x: (x != x.shift()).cumsum())
     assert (out.run.values == want.values).all()
     assert (out.run_total.values == out.groupby("g").run.transform("max").values).all()
+
+
+def test_percentiles_when_one_value_spans_many_buckets(spark):
+    rng = np.random.default_rng(11)
+    values = np.concatenate([np.full(15000, 42.0), rng.normal(50, 10, 5000)])
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    ps = {f"q{p}": p / 100 for p in (0, 1, 10, 37, 50, 90, 99, 100)}
+    got = exact_percentiles(df, [], "v", ps).first()
+    want = np.quantile(values, [p for p in ps.values()])
+    assert np.allclose([got[k] for k in ps], want)
+    assert got.n == len(values)

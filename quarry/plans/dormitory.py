@@ -265,7 +265,7 @@ def export_reports(spark: SparkSession, rooms: DataFrame, students: DataFrame, d
     counted = []
     for (name, df), path in zip(named, paths):
         back = (spark.read.schema(df.schema).json(path) if fmt == "json"
-                else files.read_xml(spark, path, df.schema))
+                else files.read_xml(spark, path, df.schema, files.XML_EXPORT_NULL))
         counted.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("report"), "n_rows"))
     out = counted[0]
     for c in counted[1:]:

@@ -113,9 +113,12 @@ def write_xml(df: DataFrame, path: str, mode: str = "overwrite", null_value: str
     writer.save(path)
 
 
-def read_xml(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read XML written by ``write_xml``."""
+def read_xml(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             null_value: str | None = None) -> DataFrame:
+    """Read XML written by ``write_xml`` (``null_value`` as used when writing)."""
     reader = spark.read.format("xml").option("rowTag", "entry")
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
@@ -126,10 +129,15 @@ def write_documents(df: DataFrame, target: str) -> None:
     write_json(df, target, mode="append")
 
 
+# In exported XML every column gets an element; a NULL is an empty element.
+XML_EXPORT_NULL = ""
+
+
 def export_results(reports: Sequence[tuple[str, DataFrame]], directory: str, fmt: str) -> list[str]:
     """Write each named report under ``directory`` as JSON or XML; returns the written paths.
 
-    An unknown format raises before anything is written.
+    JSON keeps NULL fields as ``null``; XML writes one child element per column, empty for
+    NULL.  An unknown format raises before anything is written.
     """
     if fmt not in ("json", "xml"):
         raise ValueError(f"unknown export format {fmt!r}; use 'json' or 'xml'")
@@ -139,7 +147,7 @@ def export_results(reports: Sequence[tuple[str, DataFrame]], directory: str, fmt
         if fmt == "json":
             write_json(df, path)
         else:
-            write_xml(df, path)
+            write_xml(df, path, null_value=XML_EXPORT_NULL)
         paths.append(path)
     return paths
 

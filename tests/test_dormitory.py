@@ -74,6 +74,8 @@ def test_export_writes_seven_reports(spark, sf001, tmp_path, fmt):
         body = text.split("?>", 1)[-1].strip()
         assert body.startswith("<data>") and body.endswith("</data>")
         assert body.count("<entry>") == expected["result1"]
+        youngest = "".join(p.read_text() for p in (tmp_path / "out" / "result2").glob("part-*"))
+        assert youngest.count("<name>") == youngest.count("<average_age>") == expected["result2"]
 
 
 def test_load_rejects_and_keeps_table(spark, tmp_path):

@@ -104,3 +104,24 @@ def filter_groups(df: DataFrame, by: Sequence[str], condition: Callable[[], Colu
     """Groups whose aggregates pass ``condition``: one row per passing group with the aggregates."""
     cond = condition() if callable(condition) else condition
     return df.groupBy(*by).agg(*[v.alias(k) for k, v in aggregates.items()]).where(cond)
+
+
+def correlated_aggregate(outer: DataFrame, inner: DataFrame, key: str, aggregate: Column,
+                         name: str) -> DataFrame:
+    """For every outer row, an aggregate over the inner rows with the same key (NULL if none).
+
+    The subquery-per-row form is evaluated as one grouped aggregate of the inner side followed
+    by a left join, so the inner side is scanned once and combined map-side.
+    """
+    per_key = inner.groupBy(key).agg(aggregate.alias(name))
+    return outer.join(per_key, key, "left")
+
+
+def with_group_total(df: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+    """Every row with the total of ``column`` over its ``by`` group.
+
+    The totals are aggregated (combined map-side) and joined back, rather than summed by a
+    window over each group, so a very large group never has to sit in one task.
+    """
+    totals = df.groupBy(*by).agg(F.sum(column).alias(name))
+    return df.join(totals, list(by))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import elapsed_seconds
+from quarry.operators.aggregate import correlated_aggregate, with_group_total
 from quarry.operators.relational import rows_at_max, top_distinct_values
 from quarry.sources.tables import read_table
 
@@ -42,9 +43,10 @@ def top_actors(actor: DataFrame, film_actor: DataFrame, film: DataFrame, k: int
     for a descending order; ties go to the smaller actor id.
     """
     links = film_actor.groupBy("actor_id", "film_id").agg(F.count(F.lit(1)).alias("_links"))
-    totals = (links.join(film.select("film_id", "rental_duration"), "film_id")
-              .groupBy("actor_id").agg(F.sum(F.col("_links") * F.col("rental_duration")).alias("rent_sum")))
-    return (actor.select("actor_id").join(totals, "actor_id", "left")
+    durations = links.join(film.select("film_id", "rental_duration"), "film_id")
+    totals = correlated_aggregate(actor.select("actor_id"), durations, "actor_id",
+                                  F.sum(F.col("_links") * F.col("rental_duration")), "rent_sum")
+    return (totals
             .orderBy(F.col("rent_sum").desc_nulls_first(), F.col("actor_id").asc())
             .limit(k)
             .select("actor_id", F.col("rent_sum").cast("bigint").alias("rent_sum")))
@@ -248,9 +250,8 @@ def film_category_share(film: DataFrame) -> DataFrame:
     Category totals are aggregated first and joined back, rather than a window over each
     category, so a very large category is summed in every task before it moves.
     """
-    films = film.where(F.col("category").isNotNull())
-    totals = films.groupBy("category").agg(F.sum("rental_rate").alias("category_total"))
-    return films.select("film_id", "category", "rental_rate").join(totals, "category").select(
+    films = film.where(F.col("category").isNotNull()).select("film_id", "category", "rental_rate")
+    return with_group_total(films, ["category"], "rental_rate", "category_total").select(
         "film_id", "category", "rental_rate", "category_total")
 
 

@@ -73,7 +73,7 @@ def publish_batches(transform: Callable[[DataFrame], DataFrame], published: str,
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
-            (on_empty or (lambda b: log.info("batch %d of landed files holds no rows; nothing written", b)))(batch_id)
+            (on_empty or (lambda b: log.warning("batch %d of landed files holds no rows; nothing written", b)))(batch_id)
             return
         transform(batch).write.mode("overwrite").parquet(f"{published.rstrip('/')}/batch_{batch_id:012d}")
 

@@ -63,6 +63,10 @@ def ingest_files(spark: SparkSession, landing: str, schema: StructType | str, st
     return _finish(_trigger(writer, trigger).start(staging), trigger)
 
 
+def _log_empty_batch(batch_id: int) -> None:
+    log.warning("batch %d of landed files holds no rows; nothing written", batch_id)
+
+
 def publish_batches(transform: Callable[[DataFrame], DataFrame], published: str,
                     on_empty: Callable[[int], None] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that writes each non-empty batch to its own folder.
@@ -71,9 +75,11 @@ def publish_batches(transform: Callable[[DataFrame], DataFrame], published: str,
     after a failure replaces its own earlier attempt instead of adding to it.  A batch with
     no rows is reported through ``on_empty`` (or the log) and writes nothing.
     """
+    report = on_empty or _log_empty_batch
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
-            (on_empty or (lambda b: log.warning("batch %d of landed files holds no rows; nothing written", b)))(batch_id)
+            report(batch_id)
             return
         transform(batch).write.mode("overwrite").parquet(f"{published.rstrip('/')}/batch_{batch_id:012d}")
 

@@ -19,6 +19,8 @@ from quarry.sources.tables import read_table
 REVIEW_SCHEMA = ("review_id STRING, user_name STRING, content STRING, score INT, thumbs_up_count BIGINT, "
                  "app_version STRING, reviewed_at TIMESTAMP_NTZ, reply_content STRING, replied_at TIMESTAMP_NTZ")
 REVIEW_COLUMNS = [f.split()[0] for f in REVIEW_SCHEMA.split(", ")]
+# Cleaned reviews: the same columns, all text.
+CLEANED_SCHEMA = ", ".join(f"{c} STRING" for c in REVIEW_COLUMNS)
 MISSING = "-"
 
 

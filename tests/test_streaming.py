@@ -5,7 +5,7 @@ from quarry.plans import salaries as sal
 from quarry.sources import files
 from quarry.streaming import ingest
 
-CLEAN_SCHEMA = ", ".join(f"{c} STRING" for c in rv.REVIEW_COLUMNS)
+CLEAN_SCHEMA = rv.CLEANED_SCHEMA
 
 
 def _reviews(spark, start, n):

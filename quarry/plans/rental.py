@@ -402,3 +402,31 @@ def run_store_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_late_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return late_rate_by_category(_t(spark, folder, "rental"), _t(spark, folder, "inventory"), _t(spark, folder, "film"))
+
+
+def monthly_cohorts(rental: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first rental, with how many of them rented and
+    how many rentals they made in each month since (copies of a rental once).
+
+    Rentals are first reduced to (customer, month) counts; each customer's first month is the
+    minimum of those, joined back, so a customer with a huge history is combined map-side.
+    """
+    month = F.date_format(F.col("rental_date").cast("date"), "yyyy-MM")
+    per_month = (_distinct_rentals(rental).groupBy("customer_id", month.alias("month"))
+                 .agg(F.count(F.lit(1)).alias("_n")))
+    first = per_month.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    return (per_month.join(first, "customer_id").groupBy("cohort", "month")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("_n").alias("rentals")))
+
+
+MONTHLY_COHORTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM rental),
+m AS (SELECT customer_id, strftime(CAST(rental_date AS DATE), '%Y-%m') AS month, count(*) AS n FROM r GROUP BY 1, 2),
+f AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1)
+SELECT f.cohort, m.month, count(*) AS customers, sum(m.n) AS rentals
+FROM m JOIN f ON f.customer_id = m.customer_id GROUP BY 1, 2
+"""
+
+
+def run_monthly_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_cohorts(_t(spark, folder, "rental"))

@@ -260,3 +260,29 @@ FROM r GROUP BY work_year, company_size
 
 def run_remote_share(spark: SparkSession, folder: str) -> DataFrame:
     return remote_share(_salaries(spark, folder))
+
+
+def title_variants(salaries: DataFrame) -> DataFrame:
+    """Job titles that differ only by case or outer spaces, with each spelling's record count.
+
+    Titles are keyed by their lower-cased, trimmed form; only keys with more than one
+    spelling are kept, so the output sizes the cleaning work a normalisation would do.
+    """
+    key = F.lower(F.trim(F.col("job_title")))
+    spellings = (salaries.where(F.col("job_title").isNotNull())
+                 .groupBy(key.alias("normalised_title"), "job_title").agg(F.count(F.lit(1)).alias("records")))
+    ambiguous = (spellings.groupBy("normalised_title").agg(F.count(F.lit(1)).alias("_spellings"))
+                 .where(F.col("_spellings") > 1).select("normalised_title"))
+    return spellings.join(ambiguous, "normalised_title", "left_semi")
+
+
+TITLE_VARIANTS_SQL = """
+WITH s AS (SELECT lower(trim(job_title)) AS normalised_title, job_title, count(*) AS records
+           FROM salaries WHERE job_title IS NOT NULL GROUP BY 1, 2)
+SELECT normalised_title, job_title, records FROM s
+WHERE normalised_title IN (SELECT normalised_title FROM s GROUP BY 1 HAVING count(*) > 1)
+"""
+
+
+def run_title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return title_variants(_salaries(spark, folder))

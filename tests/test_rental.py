@@ -6,6 +6,7 @@ from quarry.plans import rental as r
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (r.run_monthly_cohorts, r.MONTHLY_COHORTS_SQL),
     (r.run_store_monthly, r.STORE_MONTHLY_SQL),
     (r.run_late_rate_by_category, r.LATE_RATE_BY_CATEGORY_SQL),
     (r.run_repeat_renters, r.REPEAT_RENTERS_SQL),

@@ -6,6 +6,7 @@ from quarry.plans import salaries as s
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
+    (s.run_title_variants, s.TITLE_VARIANTS_SQL),
     (s.run_remote_share, s.REMOTE_SHARE_SQL),
     (s.run_titles, s.TITLES_SQL),
     (s.run_title_ranking, s.TITLE_RANKING_SQL),

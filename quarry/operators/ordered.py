@@ -170,6 +170,7 @@ def exact_percentiles(
     value: str,
     percentiles: Mapping[str, float],
     partitions: int | None = None,
+    wide: bool = True,
 ) -> DataFrame:
     """Exact percentiles per group with linear interpolation, plus the group's value count.
 
@@ -182,7 +183,8 @@ def exact_percentiles(
     them with an equi-join on (group, rank bucket): each group's rank space is cut into
     ``RANK_BUCKETS`` equal buckets, a value row lists the buckets its ranks cover (usually
     one), so the work grows with the data, not with data times the number of percentiles.
-    Output: ``by`` columns, ``n`` and one DOUBLE column per entry of ``percentiles``.
+    Output: ``by`` columns, ``n`` and one DOUBLE column per entry of ``percentiles``; with
+    ``wide=False`` one row per group and percentile instead: ``by``, ``name``, ``p``, ``n``, ``q``.
     """
     by = list(by)
     counts = (df.where(F.col(value).isNotNull())
@@ -206,7 +208,7 @@ def exact_percentiles(
     sizes = ranked.groupBy(*by).agg(F.max("_upto_total").alias("_n"))
     wanted = (sizes.select(*by, "_n", F.explode(targets).alias("_t"))
               .withColumn("_pos", pos)
-              .select(*by, "_n", F.col("_t.name").alias("_name"), "_pos",
+              .select(*by, "_n", F.col("_t.name").alias("_name"), F.col("_t.p").alias("_p"), "_pos",
                       F.explode(F.array(F.struct(F.floor("_pos").cast("bigint").alias("rank"), F.lit(True).alias("lo")),
                                         F.struct(F.ceil("_pos").cast("bigint").alias("rank"), F.lit(False).alias("lo"))))
                       .alias("_r"))
@@ -227,10 +229,14 @@ def exact_percentiles(
               .agg(F.max(F.when(F.col("_r.lo"), F.col(value))).alias("_xlo"),
                    F.max(F.when(~F.col("_r.lo"), F.col(value))).alias("_xhi"),
                    F.first("_pos").alias("_pos"),
+                   F.first("_p").alias("_p"),
                    F.first("_n").alias("n"))
               .withColumn("_q", F.col("_xlo").cast("double")
                           + (F.col("_pos") - F.floor("_pos"))
                           * (F.col("_xhi").cast("double") - F.col("_xlo").cast("double"))))
+    if not wide:
+        return picked.select(*by, F.col("_name").alias("name"), F.col("_p").alias("p"),
+                             F.col("n").cast("bigint").alias("n"), F.col("_q").alias("q"))
     names = list(percentiles)
     return (picked.groupBy(*by).pivot("_name", names)
             .agg(F.first("_q").alias("q"), F.first("n").alias("n"))

@@ -81,16 +81,19 @@ def distribution_profile(readings: DataFrame, baseline: float = BASELINE) -> Dat
     baseline with its value, the share above it (estimated as 100 - p, and exact), and the
     sample standard deviation.
 
-    The 101 percentiles come from one distributed ranking of the values; the scalar statistics
-    from one aggregate.  Each side is a single row; they are stacked and folded into one row
+    The 101 percentiles come from one distributed ranking of the values, as one row each; the
+    median and the first percentile above the baseline are one aggregate over those rows (the
+    smallest (p, value) pair whose value exceeds the baseline).  The scalar statistics are one
+    aggregate over the readings.  Both sides are single rows, stacked and folded into one row
     (every column is set on exactly one side), so no join is needed.
     """
     percentiles = {f"q{p}": p / 100.0 for p in range(101)}
-    qs = exact_percentiles(readings, [], "calories", percentiles)
-    curve = F.array(*[F.struct(F.lit(p).alias("p"), F.col(f"q{p}").alias("q")) for p in range(101)])
-    first = F.filter(curve, lambda e: e["q"] > baseline)[0]
-    crossing = qs.select(F.col("q50").alias("median"), first["p"].cast("int").alias("percentile"),
-                         first["q"].alias("percentile_value"))
+    qs = exact_percentiles(readings, [], "calories", percentiles, wide=False)
+    whole_p = F.round(F.col("p") * 100).cast("int")
+    first_above = F.min(F.when(F.col("q") > baseline, F.struct(whole_p.alias("p"), F.col("q").alias("q"))))
+    crossing = qs.agg(F.max(F.when(F.col("name") == "q50", F.col("q"))).alias("median"),
+                      first_above.alias("_first")).select(
+        "median", F.col("_first.p").alias("percentile"), F.col("_first.q").alias("percentile_value"))
     stats = readings.agg(
         (F.avg("calories") - baseline).alias("mean_minus_baseline"),
         (100.0 * F.avg(F.when(F.col("calories").isNotNull(), (F.col("calories") > baseline).cast("double"))))

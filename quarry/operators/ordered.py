@@ -237,11 +237,9 @@ def exact_percentiles(
     if not wide:
         return picked.select(*by, F.col("_name").alias("name"), F.col("_p").alias("p"),
                              F.col("n").cast("bigint").alias("n"), F.col("_q").alias("q"))
-    names = list(percentiles)
-    return (picked.groupBy(*by).pivot("_name", names)
-            .agg(F.first("_q").alias("q"), F.first("n").alias("n"))
-            .select(*by, F.coalesce(*[F.col(f"{k}_n") for k in names]).cast("bigint").alias("n"),
-                    *[F.col(f"{k}_q").alias(k) for k in names]))
+    return picked.groupBy(*by).agg(
+        F.max("n").cast("bigint").alias("n"),
+        *[F.max(F.when(F.col("_name") == k, F.col("_q"))).alias(k) for k in percentiles])
 
 
 def assign_chunks(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "chunk",

@@ -15,7 +15,9 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+    """A local session with adaptive execution on, the web UI off and a short status history
+    (the status listener keeps running without the UI, and a long session would pile up
+    records of every past query)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -24,6 +26,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.retainedExecutions", "50")
+        .config("spark.ui.retainedJobs", "100")
+        .config("spark.ui.retainedStages", "100")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .getOrCreate()
     )

@@ -51,11 +51,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.report not in available:
         parser.error(f"unknown report {args.report!r}; see 'python -m quarry list'")
-    if args.master:
-        spark = local_session(args.master.removeprefix("local[").rstrip("]") or "*")
+    if args.master and args.master.startswith("local[") and args.master.endswith("]"):
+        spark = local_session(args.master[len("local["):-1])
     else:
         from pyspark.sql import SparkSession
-        spark = SparkSession.builder.getOrCreate()
+        builder = SparkSession.builder
+        spark = (builder.master(args.master) if args.master else builder).getOrCreate()
     result = available[args.report][0](spark, args.folder)
     if args.out:
         writer = result.write.mode("overwrite")

@@ -11,6 +11,7 @@ from quarry.functions.columns import (
     map_labels,
     negate_between,
     not_constant,
+    ntz_text,
     replace_value,
     strip_non_ascii,
     text_length,

@@ -235,6 +235,25 @@ GROUP BY r.id
 """
 
 
+def birthday_clusters(students: DataFrame) -> DataFrame:
+    """Rooms where several student records share a birthday, with the shared date, the number
+    of records and of distinct ids: a check for one person entered twice under different ids.
+
+    One grouped aggregate over (room, birthday), combined map-side; NULL rooms and birthdays
+    are left out.
+    """
+    return (students.where(F.col("room").isNotNull() & F.col("birthday").isNotNull())
+            .groupBy("room", "birthday")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("ids"))
+            .where(F.col("records") > 1))
+
+
+BIRTHDAY_CLUSTERS_SQL = """
+SELECT room, birthday, count(*) AS records, count(DISTINCT id) AS ids FROM students
+WHERE room IS NOT NULL AND birthday IS NOT NULL GROUP BY room, birthday HAVING count(*) > 1
+"""
+
+
 def reports(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF,
             stats: DataFrame | None = None) -> list[tuple[str, DataFrame]]:
     """The seven standard reports, named result1 .. result7, all from one per-room aggregate."""
@@ -340,6 +359,10 @@ def run_room_summary(spark: SparkSession, folder: str) -> DataFrame:
     return room_summary(*_inputs(spark, folder))
 
 
+def run_birthday_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return birthday_clusters(read_table(spark, folder, "students"))
+
+
 def run_export_reports(spark: SparkSession, folder: str, fmt: str = "json") -> DataFrame:
     """Export the seven reports to a new folder under the checkpoint folder."""
     return export_reports(spark, *_inputs(spark, folder), scratch_path(spark, "dorm-export"), fmt)

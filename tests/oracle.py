@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -22,6 +23,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)  # DuckDB's frame holds DATE values as midnight timestamps
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):

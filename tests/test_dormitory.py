@@ -7,6 +7,7 @@ from quarry.plans import dormitory as d
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (d.run_birthday_clusters, d.BIRTHDAY_CLUSTERS_SQL),
     (d.run_occupancy, d.OCCUPANCY_SQL),
     (d.run_youngest, d.YOUNGEST_SQL),
     (d.run_age_gap, d.AGE_GAP_SQL),

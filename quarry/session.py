@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Scratch folders made by this process, for ``discard_scratch``.
+_made: list[str] = []
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name: str = "quarry") -> SparkSession:
@@ -56,7 +59,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the checkpoint folder for one run of one job."""
-    return f"{checkpoint_root(spark).rstrip('/')}/quarry/{purpose}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/quarry/{purpose}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a new scratch folder and read them back.
+
+    This cuts the lineage: lost executors cost only the running stage, and every later use
+    sees the same rows.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard_scratch(spark: SparkSession) -> int:
+    """Delete every scratch folder that this process has made; returns how many.
+
+    Call it when no DataFrame of an earlier job is needed any more: results may read these folders.
+    """
+    jvm, removed = spark.sparkContext._jvm, 0
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        removed += bool(path.getFileSystem(conf).delete(path, True))
+    return removed
 
 
 def default_partitions(spark: SparkSession) -> int:

@@ -51,7 +51,7 @@ def ngram_counts(column: pa.Array) -> np.ndarray:
     codes[np.arange(len(data)) + 2 * np.repeat(np.arange(rows), np.diff(at)) + 1] = _LETTERS[data]
     size, counts = len(row), np.zeros(rows * DIMENSIONS, np.int64)
     repeated = np.zeros(size, bool)
-    repeated[1:] = (codes[1:size] == 32) & (codes[: size - 1] == 32)
+    repeated[1:] = (codes[1:size] == 32) & (codes[: size - 1] == 32) & (row[1:] == row[:-1])
     codes, row = np.append(codes[:size][~repeated], np.full(max(LENGTHS), 32, np.uint8)), row[~repeated]
     key, size = np.zeros(len(row), np.uint64), len(row)
     for n in range(1, max(LENGTHS) + 1):
@@ -153,3 +153,15 @@ def run_identify(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = identify(docs, learn(docs.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def without_unknown(docs: DataFrame, model: Centroids, least: float = MIN_COSINE) -> DataFrame:
+    """The rows whose text isn't rejected, with all their columns; nothing is shuffled."""
+    classify = _classify(model, least)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in texts.blocks(batches):
+            found = classify(iter([batch.select(["doc_id", "text"])]))
+            yield batch.filter(pc.invert(pa.concat_arrays([x.column("rejected") for x in found])))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of parts that a worker remembers; then it starts anew.
@@ -29,25 +30,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class PartEncoder:
-    """Encodes texts part by part with a tokenizer's default handling of special strings."""
+class PartMemory:
+    """Encodes texts part by part and remembers the parts; a subclass says how parts are encoded."""
 
-    def __init__(self, content: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self) -> None:
         self.ids: dict[str, bytes] = {}
         self.chars = 0
 
+    def encode_new(self, parts: list[str]) -> Iterator[bytes]:
+        raise NotImplementedError
+
     def learn(self, parts: list[list[str]]) -> None:
         """Encode the parts that aren't remembered yet."""
         if self.chars > REMEMBERED_CHARS:
             self.ids.clear()
             self.chars = 0
         new = [x for x in set(chain.from_iterable(parts)) if x not in self.ids]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.ids[part] = np.array(found.ids, "<u4").tobytes()
+        self.ids.update(zip(new, self.encode_new(new), strict=True))
         self.chars += sum(map(len, new))
 
     def encode(self, parts: list[list[str]]) -> list[bytes]:
@@ -56,6 +55,21 @@ class PartEncoder:
         return [b"".join(map(self.ids.__getitem__, x)) for x in parts]
 
 
+class PartEncoder(PartMemory):
+    """Encodes parts with a tokenizer's default handling of special strings."""
+
+    def __init__(self, content: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def encode_new(self, parts: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False):
+            yield array("I", found.ids).tobytes()
+
+
 @lru_cache(maxsize=4)
 def part_encoder(content: str) -> PartEncoder:
     """One encoder per worker process and tokenizer."""

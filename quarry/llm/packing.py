@@ -8,7 +8,8 @@ and it is repeated for as long as the pieces last.  Each piece then looks up its
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,14 +42,16 @@ class Plan:
     offset: list[int]
 
 
-def fullest(lengths: list[tuple[int, int]], room: int) -> dict[int, int]:
+def fullest(lengths: Iterable[tuple[int, int]], room: int) -> dict[int, int]:
     """The combination of (length, count) that fills ``room`` best, as a count for each length used.
 
-    ``lengths`` ascend.  Bit s of a number says whether the lengths so far can add up to s; of equally full
-    combinations the one with the longest pieces is taken, which leaves short ones for later.
+    Bit s of a number says whether the lengths so far can add up to s.  The search ends when they fill the room, so with the
+    longest lengths first, short pieces are left for later.
     """
     sums, steps = 1, []
     for length, count in lengths:
+        if sums >> room & 1:
+            break
         left, copies = min(count, room // length), 1
         while left > 0:
             copies = min(copies, left)
@@ -66,10 +69,11 @@ def fullest(lengths: list[tuple[int, int]], room: int) -> dict[int, int]:
 def make_plan(counts: dict[int, int], room: int = SEQUENCE_TOKENS) -> Plan:
     """Places for ``counts`` pieces of each length; a sequence always holds the longest piece that is left."""
     counts, used, plan, sequence = dict(counts), dict.fromkeys(counts, 0), Plan([], [], [], [], []), 0
-    while counts:
-        longest = max(counts)
-        rest = sorted((k, n - (k == longest)) for k, n in counts.items() if k <= room - longest)
-        chosen = fullest(rest, room - longest)
+    left = sorted(counts)
+    while left:
+        longest = left[-1]
+        fitting = reversed(left[: bisect_right(left, room - longest)])
+        chosen = fullest(((k, counts[k] - (k == longest)) for k in fitting), room - longest)
         chosen[longest] = chosen.get(longest, 0) + 1
         times, offset = min(counts[k] // n for k, n in chosen.items()), 0
         for length, copies in sorted(chosen.items(), reverse=True):
@@ -79,7 +83,7 @@ def make_plan(counts: dict[int, int], room: int = SEQUENCE_TOKENS) -> Plan:
             offset += length * copies
             counts[length] -= copies * times
             if not counts[length]:
-                del counts[length]
+                del left[bisect_left(left, length)]
         sequence += times
     return plan
 

@@ -32,6 +32,11 @@ def age_years(birthday: ColumnOrName, as_of: dt.date | str | Column) -> Column:
     return F.timestamp_diff("YEAR", _col(birthday).cast("date"), ref)
 
 
+def elapsed_microseconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """``end - start`` in whole microseconds, whose sums don't depend on the order of rows; NULL if either is NULL."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in seconds as a double, microseconds included; NULL if either is NULL.
 

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import elapsed_seconds
-from quarry.operators.ordered import ordered_scan
 
 
 def global_stats(df: DataFrame, column: str) -> DataFrame:
@@ -56,12 +55,11 @@ def sum_duration(df: DataFrame, by: Sequence[str], start: str, end: str, name: s
 def value_shares(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each non-NULL value's fraction of the non-NULL rows (within ``by`` groups if given).
 
-    Values are counted first (combined map-side); the totals come from an ordered scan over
-    those counts, so not even the list of distinct values has to pass through one task.
+    Values are counted first (combined map-side), and the counts' totals are joined back.
     """
     counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count(F.lit(1)).alias("_n"))
-    totals = ordered_scan(counts, by, [column], running={"_all": F.col("_n")})
-    return totals.select(*by, column, (F.col("_n") / F.col("_all_total")).alias("share"))
+    totals = with_group_total(counts.withColumn("_of", F.lit(column)), [*by, "_of"], "_n", "_all")
+    return totals.select(*by, column, (F.col("_n") / F.col("_all")).alias("share"))
 
 
 def sample_stddev(column: str) -> Column:

@@ -17,7 +17,6 @@ from quarry.functions.columns import bucket_ranges
 from quarry.operators.aggregate import argmax_flag, group_describe
 from quarry.operators.aggregate import value_shares as shares_of_values
 from quarry.operators.ordered import materialize
-from quarry.operators.relational import rows_at_max
 from quarry.sources.tables import read_table
 
 HIGH_INCOME = ">50K"
@@ -139,11 +138,12 @@ FROM s
 
 def max_hours(census: DataFrame) -> DataFrame:
     """The longest weekly hours, how many people work them, and their high-earner share."""
-    top = rows_at_max(census.where(F.col("hours_per_week").isNotNull()), "hours_per_week")
-    return top.agg(
+    per_hours = census.where(F.col("hours_per_week").isNotNull()).groupBy("hours_per_week").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.when(F.col("salary").isNotNull(), _high())).alias("share"))
+    return per_hours.orderBy(F.col("hours_per_week").desc()).limit(1).agg(
         F.max("hours_per_week").alias("max_hours"),
-        F.count(F.lit(1)).alias("workers"),
-        F.coalesce(F.avg(F.when(F.col("salary").isNotNull(), _high())), F.lit(0.0)).alias("high_income_share"),
+        F.coalesce(F.max("n"), F.lit(0)).alias("workers"),
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("high_income_share"),
     )
 
 
@@ -229,7 +229,7 @@ def value_shares(census: DataFrame, columns: list[str] = CATEGORICAL) -> DataFra
     """Each value's fraction of the recorded values, for every categorical column.
 
     The table is unpivoted to (column, value) and handed to the general share operator, which
-    counts with map-side combining and takes each column's total from an ordered scan.
+    counts with map-side combining and joins each column's total back.
     """
     long = census.select(*[F.col(c).cast("string") for c in columns]).unpivot(
         [], columns, "column_name", "value")

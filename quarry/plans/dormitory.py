@@ -83,15 +83,6 @@ def youngest_from(rooms: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
             .limit(k))
 
 
-YOUNGEST_SQL = """
-SELECT r.name, avg(date_part('year', age(DATE '2024-01-01', s.birthday))) AS average_age
-FROM rooms r JOIN students s ON s.room = r.id
-GROUP BY r.name
-ORDER BY average_age ASC NULLS LAST, r.name ASC NULLS LAST
-LIMIT 5
-"""
-
-
 def age_gap(rooms: DataFrame, students: DataFrame, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
     """The ``k`` rooms (by id) with the widest age range; NULL ranges first, then by room."""
     return age_gap_from(rooms, room_stats(students, as_of), k)
@@ -105,17 +96,6 @@ def age_gap_from(rooms: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
             .select(F.col("id").alias("room"), "name", F.col("difference").cast("bigint").alias("difference")))
 
 
-AGE_GAP_SQL = """
-SELECT r.id AS room, min(r.name) AS name,
-       max(date_part('year', age(DATE '2024-01-01', s.birthday)))
-         - min(date_part('year', age(DATE '2024-01-01', s.birthday))) AS difference
-FROM rooms r JOIN students s ON s.room = r.id
-GROUP BY r.id
-ORDER BY difference DESC NULLS FIRST, room ASC
-LIMIT 5
-"""
-
-
 def mixed(students: DataFrame) -> DataFrame:
     """Rooms with at least one student recorded exactly ``M`` and one exactly ``F``."""
     return mixed_from(room_stats(students))

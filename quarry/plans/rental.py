@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import elapsed_seconds
+from quarry.functions.columns import elapsed_microseconds, elapsed_seconds
 from quarry.operators.aggregate import correlated_aggregate, with_group_total
 from quarry.operators.relational import rows_at_max, top_distinct_values
 from quarry.sources.tables import read_table
@@ -42,26 +42,14 @@ def top_actors(actor: DataFrame, film_actor: DataFrame, film: DataFrame, k: int
     Actors without a known film have a NULL total and rank first, as in SQL's NULLS FIRST
     for a descending order; ties go to the smaller actor id.
     """
-    links = film_actor.groupBy("actor_id", "film_id").agg(F.count(F.lit(1)).alias("_links"))
-    durations = links.join(film.select("film_id", "rental_duration"), "film_id")
-    totals = correlated_aggregate(actor.select("actor_id"), durations, "actor_id",
-                                  F.sum(F.col("_links") * F.col("rental_duration")), "rent_sum")
+    durations = film_actor.join(film.select("film_id", "rental_duration"), "film_id")
+    totals = correlated_aggregate(actor.select("actor_id"), durations, "actor_id", F.sum("rental_duration"), "rent_sum")
     return (totals
             .orderBy(F.col("rent_sum").desc_nulls_first(), F.col("actor_id").asc())
             .limit(k)
             .select("actor_id", F.col("rent_sum").cast("bigint").alias("rent_sum")))
 
 
-TOP_ACTORS_SQL = """
-SELECT a.actor_id,
-       (SELECT sum(f.rental_duration) FROM film_actor fa JOIN film f ON f.film_id = fa.film_id
-        WHERE fa.actor_id = a.actor_id) AS rent_sum
-FROM actor a
-ORDER BY rent_sum DESC NULLS FIRST, a.actor_id ASC
-LIMIT 10
-"""
-
-
 def top_category(film: DataFrame) -> DataFrame:
     """Every category tied for the largest exact sum of list prices."""
     sums = (film.where(F.col("category").isNotNull()).groupBy("category")
@@ -123,26 +111,27 @@ FROM renter WHERE city IS NOT NULL GROUP BY city
 """
 
 
-def _rentals_per_copy(rental: DataFrame) -> DataFrame:
-    """Rentals reduced to (customer, copy) with row count and summed seconds (NULL if all open)."""
-    return (rental.groupBy("customer_id", "inventory_id")
-            .agg(F.count(F.lit(1)).alias("_rentals"),
-                 F.sum(elapsed_seconds("rental_date", "return_date")).alias("_seconds")))
-
-
 def _copy_categories(inventory: DataFrame, film: DataFrame) -> DataFrame:
     return (inventory.select("inventory_id", "film_id")
             .join(film.where(F.col("category").isNotNull()).select("film_id", "category"), "film_id")
             .select("inventory_id", "category"))
 
 
+def _time_per_category(rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Rentals per (customer, category) with row count and summed microseconds (NULL if all open).
+
+    A customer with very many rentals comes down to one row per category before cities are joined.
+    """
+    return (rental.select("customer_id", "inventory_id", elapsed_microseconds("rental_date", "return_date").alias("_time"))
+            .join(_copy_categories(inventory, film), "inventory_id").groupBy("customer_id", "category")
+            .agg(F.count(F.lit(1)).alias("_rentals"), F.sum("_time").alias("_time")))
+
+
 def city_category_time(film: DataFrame, inventory: DataFrame, rental: DataFrame, renter: DataFrame) -> DataFrame:
     """Rentals and total rented seconds per (renter city, film category)."""
-    per_copy = _rentals_per_copy(rental)
     cities = renter.where(F.col("city").isNotNull()).select("customer_id", "city")
-    return (per_copy.join(cities, "customer_id").join(_copy_categories(inventory, film), "inventory_id")
-            .groupBy("city", "category")
-            .agg(F.sum("_rentals").alias("rentals"), F.sum("_seconds").alias("rent_seconds")))
+    return (_time_per_category(rental, inventory, film).join(cities, "customer_id").groupBy("city", "category")
+            .agg(F.sum("_rentals").alias("rentals"), (F.sum("_time") / 1e6).alias("rent_seconds")))
 
 
 CITY_CATEGORY_TIME_SQL = """
@@ -167,9 +156,8 @@ def longest_category(film: DataFrame, inventory: DataFrame, rental: DataFrame, r
     cities = (renter.where(F.col("city").isNotNull())
               .select("customer_id", F.explode(tags).alias("pattern"))
               .where(F.col("pattern").isNotNull()))
-    sums = (_rentals_per_copy(rental).join(cities, "customer_id")
-            .join(_copy_categories(inventory, film), "inventory_id")
-            .groupBy("pattern", "category").agg(F.sum("_seconds").alias("rent_seconds")))
+    sums = (_time_per_category(rental, inventory, film).join(cities, "customer_id")
+            .groupBy("pattern", "category").agg((F.sum("_time") / 1e6).alias("rent_seconds")))
     best = Window.partitionBy("pattern").orderBy(F.col("rent_seconds").desc_nulls_last(), F.col("category"))
     return (sums.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
             .select(F.col("category").alias("name"), "rent_seconds").distinct())
@@ -212,7 +200,7 @@ def customer_time(rental: DataFrame) -> DataFrame:
     return (_distinct_rentals(rental).groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("rentals"),
                  F.count_if(F.col("return_date").isNull()).alias("open_rentals"),
-                 F.sum(elapsed_seconds("rental_date", "return_date")).alias("rent_seconds")))
+                 (F.sum(elapsed_microseconds("rental_date", "return_date")) / 1e6).alias("rent_seconds")))
 
 
 CUSTOMER_TIME_SQL = """
@@ -346,16 +334,12 @@ def run_repeat_renters(spark: SparkSession, folder: str) -> DataFrame:
 
 def store_monthly(rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per store and calendar month of the rental date: rentals, open rentals and returned
-    seconds (copies of a rental once).  Rentals are reduced per (copy, month) before the join."""
+    seconds (copies of a rental once)."""
     month = F.date_format(F.col("rental_date").cast("date"), "yyyy-MM")
-    per_copy = (_distinct_rentals(rental).groupBy("inventory_id", month.alias("month"))
-                .agg(F.count(F.lit(1)).alias("_n"),
-                     F.count_if(F.col("return_date").isNull()).alias("_open"),
-                     F.sum(elapsed_seconds("rental_date", "return_date")).alias("_secs")))
-    return (per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id")
-            .groupBy("store_id", "month")
-            .agg(F.sum("_n").alias("rentals"), F.sum("_open").alias("open_rentals"),
-                 F.sum("_secs").alias("rent_seconds")))
+    return (_distinct_rentals(rental).join(inventory.select("inventory_id", "store_id"), "inventory_id")
+            .groupBy("store_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("rentals"), F.count_if(F.col("return_date").isNull()).alias("open_rentals"),
+                 (F.sum(elapsed_microseconds("rental_date", "return_date")) / 1e6).alias("rent_seconds")))
 
 
 STORE_MONTHLY_SQL = """

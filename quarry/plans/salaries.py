@@ -121,7 +121,7 @@ def peer_matches(spark: SparkSession, salaries: DataFrame, csv_path: str) -> Dat
     ``peer_experience_level`` and ``peer_employee_residence``.
     """
     files.write_csv(labelled_best(salaries), csv_path)
-    best = files.read_csv_typed(spark, csv_path, LABELLED_TYPES).where(
+    best = files.read_csv_typed(spark, csv_path, LABELLED_TYPES, line_breaks=False).where(
         F.col("new_experience_level") != OTHER_LEVEL_LABEL)
     peers = salaries.withColumnsRenamed({"experience_level": "peer_experience_level",
                                          "employee_residence": "peer_employee_residence"})
@@ -170,7 +170,7 @@ def csv_round_trip(spark: SparkSession, salaries: DataFrame, path: str) -> DataF
     """Write the records as CSV with a header and read them back by header name with the
     declared types (values that do not convert become NULL)."""
     files.write_csv(salaries.select(*SALARY_TYPES), path)
-    return files.read_csv_typed(spark, path, SALARY_TYPES)
+    return files.read_csv_typed(spark, path, SALARY_TYPES, line_breaks=False)
 
 
 CSV_ROUND_TRIP_SQL = "SELECT " + ", ".join(SALARY_TYPES) + " FROM salaries"
@@ -181,7 +181,7 @@ def split_chunks(spark: SparkSession, salaries: DataFrame, k: int, path: str) ->
     chunk as its own CSV folder (``chunk=<c>``) with a header; returns the rows read back."""
     chunked = assign_chunks(salaries.select(*SALARY_TYPES), ["id"], k)
     chunked.write.partitionBy("chunk").mode("overwrite").options(**files.CSV_WRITE_OPTIONS).csv(path)
-    back = files.read_csv_header(spark, path)
+    back = files.read_csv_header(spark, path, line_breaks=False)
     return back.select(F.col("chunk").cast("int").alias("chunk"),
                        *[F.col(c).try_cast(t).alias(c) for c, t in SALARY_TYPES.items()])
 

@@ -4,7 +4,8 @@ CSV is written and read so that a round trip is exact: fields are quoted with ``
 doubled ``""`` escapes a quote, line breaks may sit inside quoted fields (so reads use
 ``multiLine``), outer spaces are kept, ``''`` stays distinct from NULL, and timestamps keep
 their microseconds.  A multi-line file cannot be split, so such reads scale with the number
-of files rather than their size; writers produce one file per partition.
+of files rather than their size.  Where fields hold no line breaks, pass ``line_breaks=False``:
+a large file is then read by many tasks.
 """
 
 from __future__ import annotations
@@ -52,9 +53,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
     return reader.json(path)
 
 
-def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read CSV with a header line; every column is text, named from the header."""
-    return spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", line_breaks).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -62,21 +63,21 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
-def read_csv_schema(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_schema(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
     """Read CSV with a header line using declared types: no inference pass.
 
     Fields are matched to the schema by position; the header line is skipped.
     """
     return (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
-            .option("enforceSchema", "true").csv(path))
+            .option("multiLine", line_breaks).option("enforceSchema", "true").csv(path))
 
 
-def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, types: Mapping[str, str], line_breaks: bool = True) -> DataFrame:
     """Read CSV columns as text by header name, then convert them to ``types``.
 
     A value that does not convert becomes NULL instead of failing the read.
     """
-    raw = read_csv_header(spark, path)
+    raw = read_csv_header(spark, path, line_breaks)
     return raw.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])
 
 
@@ -152,11 +153,11 @@ def export_results(reports: Sequence[tuple[str, DataFrame]], directory: str, fmt
     return paths
 
 
-def copy_csv_into(spark: SparkSession, table: str, stage: str) -> None:
+def copy_csv_into(spark: SparkSession, table: str, stage: str, line_breaks: bool = True) -> None:
     """Append staged CSV files into an existing table, matching fields to columns by position.
 
     Each file has one header line, comma separators and optional double quotes.  The
     target table's own schema is used for the read, so no inference pass is needed.
     """
     schema = spark.table(table).schema
-    read_csv_schema(spark, stage, schema).write.insertInto(table)
+    read_csv_schema(spark, stage, schema, line_breaks).write.insertInto(table)

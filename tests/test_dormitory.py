@@ -9,8 +9,6 @@ from tests.oracle import assert_same_rows
 CASES = [
     (d.run_birthday_clusters, d.BIRTHDAY_CLUSTERS_SQL),
     (d.run_occupancy, d.OCCUPANCY_SQL),
-    (d.run_youngest, d.YOUNGEST_SQL),
-    (d.run_age_gap, d.AGE_GAP_SQL),
     (d.run_mixed, d.MIXED_SQL),
     (d.run_room_count, d.ROOM_COUNT_SQL),
     (d.run_fullest, d.FULLEST_SQL),
@@ -94,3 +92,13 @@ def test_load_rejects_and_keeps_table(spark, tmp_path):
     assert got == {("rooms", None, "null_id", 1), ("rooms", 1, "repeated_id", 2), ("rooms", 3, "too_long", 1)}
     assert sorted(r.id for r in spark.table("dorm_t1.rooms").collect()) == [1, 2]
     assert spark.table("dorm_t1.students").where(F.col("id") == 1).count() == 1
+
+
+def test_youngest_and_widest_rooms(spark):
+    rooms = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "D")], "id bigint, name string")
+    born = [(1, 2000), (1, 2004), (2, 1990), (2, 2010), (3, 2003), (9, 2020), (4, None)]
+    rows = [(k, None if y is None else dt.date(y, 1, 1), "n", room, "M") for k, (room, y) in enumerate(born)]
+    students = spark.createDataFrame(rows, "id bigint, birthday date, name string, room bigint, sex string")
+    as_of = dt.date(2024, 1, 1)
+    assert [tuple(r) for r in d.youngest(rooms, students, as_of, 3).collect()] == [("C", 21.0), ("A", 22.0), ("B", 24.0)]
+    assert [tuple(r) for r in d.age_gap(rooms, students, as_of, 3).collect()] == [(4, "D", None), (2, "B", 20), (1, "A", 4)]

@@ -70,5 +70,5 @@ def test_clean_stream_with_interval_trigger(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    got = spark.read.parquet(ingest.published_glob(published)).collect()
+    got = spark.read.parquet(published).collect()
     assert [(r.review_id, r.content, r.score, r.app_version) for r in got] == [("r1", "hllo", "5", "-")]

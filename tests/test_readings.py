@@ -51,9 +51,9 @@ def _series(spark, rows):
 
 
 def test_worked_examples(spark):
-    levels = [6, 2, 0, 3, 0, 0, 5, 7, 0]
-    df = _series(spark, [(i, 1, i * 3, v) for i, v in enumerate(levels)])
-    assert rd.max_after_zero(df).first().max_after_zero == 5
+    levels = [0, None, 9, 0, 4, 8, 0, 0, 1]  # a missing level after a zero, and gaps in seq
+    df = _series(spark, [(i, 1, i * i, v) for i, v in enumerate(levels)])
+    assert rd.max_after_zero(df).first().max_after_zero == 4
     runs = _series(spark, [(i, 1, i, v) for i, v in enumerate([2, 2, 3, 2])])
     assert [(r.value, r.length) for r in rd.run_length(runs).orderBy("run").collect()] == [(2, 2), (3, 1), (2, 1)]
     neg = _series(spark, [(i, 1, i, v) for i, v in enumerate([0, -3, 4])])
@@ -71,10 +71,11 @@ def test_same_elements_sets_and_multisets(spark):
 
 
 def test_diagonal_product(spark):
-    m = [[1, 0, 1], [2, 0, 2], [3, 0, 3], [4, 4, 4]]
-    df = spark.createDataFrame([(i, 1, i + 1, row) for i, row in enumerate(m)],
+    rows = [(1, 1, [7, 9]), (1, 2, [8]), (1, 3, [1, 1, -2]), (2, 1, [0, 5]), (2, 2, [6, 0])]  # a short array; only zeros
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)],
                                "reading_id bigint, device_id bigint, seq bigint, axes array<bigint>")
-    assert rd.diagonal_product(df).first()["product"] == 3.0
+    got = {r.device_id: r["product"] for r in rd.diagonal_product(df).collect()}
+    assert got == {1: -14.0, 2: 0.0}
 
 
 def test_rows_containing_and_constant(spark):

@@ -123,6 +123,43 @@ def _verified(pairs: DataFrame, members: DataFrame, least: float) -> DataFrame:
     return both.where(F.col("shared") >= least * (F.size("ma") + F.size("mb") - F.col("shared"))).select("a", "b")
 
 
+def _against_heads(stars: DataFrame, members: DataFrame, least: float) -> DataFrame:
+    """Every text of a bucket beside the bucket's head: how much they share, whether that is enough, and what else it holds."""
+    heads, others = (members.select(F.col("id").alias(x), F.col("members").alias(f"m_{x}")) for x in ("head", "id"))
+    both = stars.join(heads, "head").join(others, "id").withColumn("shared", F.size(F.array_intersect("m_id", "m_head")))
+    linked = F.col("shared") >= least * (F.size("m_id") + F.size("m_head") - F.col("shared"))
+    return both.select("head", "id", F.size("m_id").alias("size"), "shared", linked.alias("linked"), F.array_except("m_id", "m_head").alias("more"))
+
+
+def _met(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    """Pairs of texts of different groups that have a head and a key in common; one of them at least isn't linked to the head."""
+    left, right = (x.select("head", "key", *(F.col(c).alias(f"{c}_{s}") for c in ("id", "size", "shared", "most", "part", "linked"))) for x, s in ((left, "a"), (right, "b")))
+    return left.join(right, ["head", "key"]).where(F.expr(f"part_a <> part_b AND (linked_b OR id_a < id_b) AND {condition}"))
+
+
+def _open_pairs(items: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of a bucket that may still be near-duplicates although the stars didn't connect them.
+
+    Say a isn't similar enough to the head.  Then b can only be similar to a if both have a shingle that the head lacks, or
+    if both lie mostly within the head and b has at most ``most`` shingles, which follows from what a shares with the head.
+    """
+    part = least / (1 + least)
+    items = items.withColumn("most", F.col("shared") / part - F.col("size") + 1e-6)
+    extra = items.select("*", F.explode("more").alias("key")).drop("more")
+    mixed = extra.groupBy("head", "key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("head", "key")
+    extra = saved(extra.join(saved(mixed, "open-shingles"), ["head", "key"]), "extra-shingles")
+    common = _met(extra.where("not linked"), extra, f"least(size_a, size_b) >= {least} * greatest(size_a, size_b)")
+    common = common.groupBy("head", "id_a", "id_b").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("shared_a", "shared_b", "size_a", "size_b")))
+    common = common.where(F.expr(f"n + least(shared_a, shared_b) >= {part} * (size_a + size_b) - 1e-6"))
+
+    within = items.drop("more").where(F.col("most") >= least * F.col("size"))
+    step = lambda size: F.floor(F.log(size) * 100)
+    sizes = F.explode(F.sequence(step(least * F.col("size")), step(F.col("most"))))
+    inner = _met(within.where("not linked").select("*", sizes.alias("key")), within.withColumn("key", step(F.col("size"))), "size_b <= most_a AND size_a <= most_b")
+    pairs = common.select("id_a", "id_b").unionByName(inner.select("id_a", "id_b"))
+    return pairs.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, least: float = MIN_SIMILARITY, rows: int = BAND_ROWS, bands: int = BANDS
 ) -> DataFrame:
@@ -132,9 +169,9 @@ def near_duplicates(
     other columns are ignored.  A text without words (NULL, empty, only punctuation) is alone in its group; a text of
     fewer than ``width`` words equals only texts with the same words.  Rows that repeat a doc_id count as copies.
 
-    Texts with equal multisets are one class.  In each band bucket every class is first compared with the
-    bucket's smallest; then every pair of a bucket that isn't connected yet is compared, so that no link
-    between groups is missed, while a large group of similar texts costs one comparison each.
+    Texts with equal multisets are one class.  In each band bucket every class is first compared with the bucket's head, the one
+    that shares most buckets with others.  What that leaves unconnected is compared only where the overlaps with the head
+    still allow a link, so no link between groups is missed and a large group of similar texts isn't compared pair by pair.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = saved(docs.mapInArrow(_sketch(width, rows, bands), "doc_id bigint, size bigint, c1 bigint, c2 bigint, bands array<bigint>"), "sketches")
@@ -142,23 +179,20 @@ def near_duplicates(
     classes = saved(sketches.groupBy("size", "c1", "c2", content).agg(F.min("doc_id").alias("id")), "classes")
     keyed = sketches.select("doc_id", "size", "bands").where("size > 0").join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
     buckets = keyed.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "size", F.explode("bands").alias("band"))
-    lowest = buckets.groupBy("band").agg(F.min(F.struct("id", "size")).alias("low"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(buckets.join(saved(lowest, "bucket-heads"), "band").select("band", "id", "size", "low"), "buckets")
-    close = F.least("size", "low.size") >= least * F.greatest("size", "low.size")
-    stars = shared.where((F.col("id") > F.col("low.id")) & close).select(F.col("low.id").alias("a"), F.col("id").alias("b")).distinct()
-
-    involved = shared.select(F.col("id").alias("doc_id")).distinct()
-    members = saved(docs.join(involved, "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_members(width), "id bigint, members array<bigint>"), "shingles")
-    links = saved(_verified(stars, members, least), "star-links")
+    crowded = saved(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "crowded-bands")
+    shared = saved(buckets.join(crowded, "band"), "buckets")
+    mates = saved(shared.groupBy("id").agg(F.sum("n").alias("mates")), "bucket-mates")
+    heads = shared.select("band", "id").join(mates, "id").groupBy("band").agg(F.min(F.struct(-F.col("mates"), "id"))["id"].alias("head"))
+    stars = shared.select("band", "id").join(saved(heads, "bucket-heads"), "band").where("id <> head").select("head", "id").distinct()
+
+    members = saved(docs.join(mates.select(F.col("id").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]).mapInArrow(_members(width), "id bigint, members array<bigint>"), "shingles")
+    stars = saved(_against_heads(saved(stars, "stars"), members, least), "compared-stars")
+    links = stars.where("linked").select(F.col("head").alias("a"), F.col("id").alias("b"))
     groups = components(links)
 
-    placed = shared.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "size", F.coalesce("component", "id").alias("part"))
-    mixed = saved(placed, "placed-buckets")
-    split = mixed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
-    mixed = saved(mixed.join(saved(split, "split-buckets"), "band"), "open-buckets")
-    left, right = (mixed.select("band", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "size", "part"))) for x in "ab")
-    rest = left.join(right, "band").where(F.expr("id_a < id_b AND part_a <> part_b") & (F.expr("least(size_a, size_b)") >= least * F.expr("greatest(size_a, size_b)")))
-    rest = rest.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
+    placed = saved(stars.join(groups, F.col("id") == F.col("node"), "left").select(*stars.columns, F.coalesce("component", "id").alias("part")), "placed-stars")
+    split = placed.groupBy("head").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("head")
+    rest = saved(_open_pairs(saved(placed.join(saved(split, "split-heads"), "head"), "open-stars"), least), "open-pairs")
     groups = components(links.unionByName(_verified(rest, members, least)))
 
     of_class = classes.join(groups, F.col("id") == F.col("node"), "left").select("size", "c1", "c2", "lone", F.coalesce("component", "id").alias("group_id"))

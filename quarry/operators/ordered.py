@@ -161,9 +161,6 @@ def row_index(df: DataFrame, order: Sequence[str], name: str = "row_index",
     return scanned.drop("_tie", f"{name}_total")
 
 
-RANK_BUCKETS = 4096
-
-
 def exact_percentiles(
     df: DataFrame,
     by: Sequence[str],
@@ -179,10 +176,8 @@ def exact_percentiles(
     reduced to (group, value, count) with map-side combining and ranked with
     ``ordered_scan``, so neither a hot group nor a hot value is held by one task.
 
-    The ranks needed (two per percentile and group) are then matched to the values holding
-    them with an equi-join on (group, rank bucket): each group's rank space is cut into
-    ``RANK_BUCKETS`` equal buckets, a value row lists the buckets its ranks cover (usually
-    one), so the work grows with the data, not with data times the number of percentiles.
+    A ranked value knows its first and last rank and its group's size, so it tells by itself which
+    percentiles it takes part in; only those values go on to the last aggregate.
     Output: ``by`` columns, ``n`` and one DOUBLE column per entry of ``percentiles``; with
     ``wide=False`` one row per group and percentile instead: ``by``, ``name``, ``p``, ``n``, ``q``.
     """
@@ -191,46 +186,25 @@ def exact_percentiles(
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")))
     ranked = ordered_scan(counts, by, [value], running={"_upto": F.col("_cnt")}, partitions=partitions)
 
-    def width(n: Column) -> Column:
-        return F.greatest(F.lit(1).cast("bigint"), F.ceil(n / F.lit(RANK_BUCKETS)).cast("bigint"))
+    n, last = F.col("_upto_total"), F.col("_upto")
 
-    def bucket(rank: Column, n: Column) -> Column:
-        return F.floor((rank - 1) / width(n)).cast("bigint")
+    def holds(rank: Column) -> Column:
+        return (rank > last - F.col("_cnt")) & (rank <= last)
+
+    def position(target: Column) -> Column:
+        return F.lit(1.0) + target["p"] * (n - 1)
 
-    first_rank = F.col("_upto") - F.col("_cnt") + 1
-    holders = (ranked.select(*by, value, first_rank.alias("_a"), F.col("_upto").alias("_b"),
-                             F.col("_upto_total").alias("_n"))
-               .withColumn("_bucket", F.explode(F.sequence(bucket(F.col("_a"), F.col("_n")),
-                                                           bucket(F.col("_b"), F.col("_n"))))))
     targets = F.array(*[F.struct(F.lit(k).alias("name"), F.lit(float(p)).alias("p"))
                         for k, p in percentiles.items()])
-    pos = F.lit(1.0) + F.col("_t.p") * (F.col("_n") - 1)
-    sizes = ranked.groupBy(*by).agg(F.max("_upto_total").alias("_n"))
-    wanted = (sizes.select(*by, "_n", F.explode(targets).alias("_t"))
-              .withColumn("_pos", pos)
-              .select(*by, "_n", F.col("_t.name").alias("_name"), F.col("_t.p").alias("_p"), "_pos",
-                      F.explode(F.array(F.struct(F.floor("_pos").cast("bigint").alias("rank"), F.lit(True).alias("lo")),
-                                        F.struct(F.ceil("_pos").cast("bigint").alias("rank"), F.lit(False).alias("lo"))))
-                      .alias("_r"))
-              .withColumn("_bucket", bucket(F.col("_r.rank"), F.col("_n")))
-              .drop("_n"))
-
-    nullable = {f.name for f in df.schema.fields if f.nullable}
-    keys = [*by, "_bucket"]
-    if any(c in nullable for c in by):
-        w = wanted.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in wanted.columns])
-        cond = [holders[c].eqNullSafe(w[f"_k_{c}"]) for c in keys]
-        matched = holders.join(w, cond).drop(*[f"_k_{c}" for c in keys])
-    else:
-        matched = holders.join(wanted, keys)
-    rank = F.col("_r.rank")
-    picked = (matched.where((rank >= F.col("_a")) & (rank <= F.col("_b")))
+    held = F.filter(targets, lambda t: holds(F.floor(position(t))) | holds(F.ceil(position(t))))
+    pos = position(F.col("_t"))
+    picked = (ranked.withColumn("_t", F.explode(held))
+              .select(*by, F.col("_t.name").alias("_name"), F.col("_t.p").alias("_p"), n.alias("_n"), pos.alias("_pos"),
+                      F.when(holds(F.floor(pos)), F.col(value)).alias("_lo"),
+                      F.when(holds(F.ceil(pos)), F.col(value)).alias("_hi"))
               .groupBy(*by, "_name")
-              .agg(F.max(F.when(F.col("_r.lo"), F.col(value))).alias("_xlo"),
-                   F.max(F.when(~F.col("_r.lo"), F.col(value))).alias("_xhi"),
-                   F.first("_pos").alias("_pos"),
-                   F.first("_p").alias("_p"),
-                   F.first("_n").alias("n"))
+              .agg(F.max("_lo").alias("_xlo"), F.max("_hi").alias("_xhi"), F.first("_pos").alias("_pos"),
+                   F.first("_p").alias("_p"), F.first("_n").alias("n"))
               .withColumn("_q", F.col("_xlo").cast("double")
                           + (F.col("_pos") - F.floor("_pos"))
                           * (F.col("_xhi").cast("double") - F.col("_xlo").cast("double"))))

@@ -2,8 +2,9 @@
 
 Every element gets a density: its characters per tag, adjusted down the more of them are links.  The element whose children's
 densities sum highest holds the article.  The lowest density on the way from there up to the page's body tells content
-from the rest: other parts of the page that are at least as dense belong to the article too.  Elements that
-say what they are (menus, footers, forms, adverts, comments, ...) are left out from the start.
+from the rest: other parts of the page that are at least as dense belong to the article too, and so do running text beside it
+and what stands in the same article element.  Elements that say what they are (menus, footers, forms, adverts, comments, ...)
+are left out of the text, but they count in the densities: without them, the body would be as dense as the article.
 """
 
 from __future__ import annotations
@@ -41,25 +42,22 @@ _ENDS |= {x: ({"dt", "dd"}, {"dl"}) for x in ("dt", "dd")}
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.S)
 _RAW = {x: re.compile(rf"</{x}\s*>", re.I) for x in ("script", "style", "title", "textarea", "noscript", "iframe")}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 class _Element:
-    __slots__ = ("chars", "density", "hidden", "link_chars", "link_tags", "parent", "parts", "tag", "tags")
+    __slots__ = ("chars", "density", "hidden", "link_chars", "link_tags", "names", "own", "parent", "parts", "prose", "tag", "tags")
 
-    def __init__(self, tag: str, parent: _Element | None, hidden: bool) -> None:
-        self.tag, self.parent, self.hidden = tag, parent, hidden
+    def __init__(self, tag: str, parent: _Element | None, hidden: bool, names: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.hidden, self.names = tag, parent, hidden, names
         self.parts: list[_Element | str] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.chars = self.tags = self.link_chars = self.link_tags = self.prose = 0
         self.density = 0.0
 
 
-def _skips(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", "".join(x).lower())) for x in _NAMES.findall(attributes))
+def _skipped_names(tag: str, attributes: str) -> frozenset[str]:
+    """The listed words in an element's class, id and role."""
+    return SKIPPED_NAMES.intersection(word for x in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(x[1:]).lower()))
 
 
 def _parse(page: str) -> tuple[_Element, list[_Element]]:
@@ -88,7 +86,7 @@ def _parse(page: str) -> tuple[_Element, list[_Element]]:
             if open_one.tag in ends:
                 here = open_one.parent
             open_one = open_one.parent
-        element = _Element(tag, here, here.hidden or _skips(tag, attributes))
+        element = _Element(tag, here, here.hidden or tag in SKIPPED, _skipped_names(tag, attributes) if attributes else frozenset())
         here.parts.append(element)
         elements.append(element)
         if tag in _RAW:
@@ -100,25 +98,37 @@ def _parse(page: str) -> tuple[_Element, list[_Element]]:
     return root, elements
 
 
-def _measure(elements: list[_Element]) -> None:
-    """Count characters and tags of every element with all it holds, then compute densities."""
+def _count(elements: list[_Element], hidden: bool) -> None:
+    """Count characters and tags of every element with all it holds, with hidden elements or without."""
+    for x in elements:
+        x.chars, x.tags, x.link_chars, x.link_tags, x.prose = x.own, 0, 0, 0, 0
     for x in reversed(elements):
-        if not x.hidden:
-            x.chars += sum(len(p.strip()) for p in x.parts if isinstance(p, str))
+        if hidden or not x.hidden:
             if x.tag == "a":
                 x.link_chars, x.link_tags = x.chars, x.tags + 1
+            elif x.tag == "p":
+                x.prose = x.chars - x.link_chars
             if x.parent:
                 x.parent.chars += x.chars
                 x.parent.tags += x.tags + 1
                 x.parent.link_chars += x.link_chars
                 x.parent.link_tags += x.link_tags
-    body = elements[0]
-    share = body.link_chars / max(body.chars, 1)
-    for x in elements:
-        if x.chars and not x.hidden:
-            tags, links, link_tags = max(x.tags, 1), max(x.link_chars, 1), max(x.link_tags, 1)
-            base = math.log(math.log(x.chars / max(x.chars - x.link_chars, 1) * x.link_chars + share * x.chars + math.e) + 1)
-            x.density = x.chars / tags * math.log(x.chars / links * tags / link_tags + 1) / base
+                x.parent.prose += x.prose
+
+
+def _density(x: _Element, share: float) -> float:
+    """Characters per tag, adjusted by how many are links here and, as ``share``, in the whole page."""
+    if not x.chars:
+        return 0.0
+    tags, links, link_tags = max(x.tags, 1), max(x.link_chars, 1), max(x.link_tags, 1)
+    base = math.log(math.log(x.chars / max(x.chars - x.link_chars, 1) * x.link_chars + share * x.chars + math.e) + 1)
+    return x.chars / tags * math.log(x.chars / links * tags / link_tags + 1) / base
+
+
+def _hide_named(elements: list[_Element]) -> None:
+    """Hide what has a listed name, with all it holds."""
+    for x in elements[1:]:
+        x.hidden = x.hidden or x.parent.hidden or bool(x.names and x.tag not in ("html", "body", "article", "main"))
 
 
 def _children(x: _Element) -> list[_Element]:
@@ -128,23 +138,33 @@ def _children(x: _Element) -> list[_Element]:
 
 def _content(root: _Element, elements: list[_Element]) -> set[_Element]:
     """The topmost elements that are content."""
-    best = max((x for x in elements if not x.hidden), key=lambda x: sum(c.density for c in _children(x)))
-    path, least = [best], best.density
+    _count(elements, hidden=True)
+    share = root.link_chars / max(root.chars, 1)
+    whole = {x: _density(x, share) for x in elements if not x.hidden}
+    _count(elements, hidden=False)
+    for x in whole:
+        x.density = _density(x, share)
+    best = max(whole, key=lambda x: sum(c.density for c in _children(x)))
+    path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-        least = min(least, path[-1].density)
-    chosen = {best}
+    least = min(whole[x] for x in path) if share else 0.0
+    chosen, articles = {best}, sum(x.tag == "article" for x in path[1:])
     for x in path[1:]:
-        chosen.update(c for c in _children(x) if c not in path and (c.density >= least or c.tag in _HEADINGS))
+        for c in _children(x):
+            text = c.prose * 2 > c.chars or (articles and c.link_chars * 2 <= c.chars)
+            if c not in path and (c.density >= least or c.tag in _HEADINGS or text):
+                chosen.add(c)
+        articles -= x.tag == "article"
     return chosen
 
 
 def main_text(page: str | None) -> str:
     """The article's text, one line for each block; empty if there is none."""
     root, elements = _parse(page or "")
-    _measure(elements)
-    if not root.chars:
-        return ""
+    for x in elements:
+        x.own = sum(len(p.strip()) for p in x.parts if isinstance(p, str))
+    _hide_named(elements)
     chosen, blocks, todo = _content(root, elements), [[]], [(root, False)]
     if sum(c.density for c in _children(root)) == 0:
         chosen = {root}

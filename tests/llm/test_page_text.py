@@ -34,6 +34,31 @@ def test_other_pages():
     assert main_text(page).split("\n") == ["Head\xadline &amp; more", story, "Short.", f"A link within {story}", "one", "two", "1", "2"]
 
 
+def sentences(n_chars, word="story"):
+    return (f"{word} " * n_chars)[: n_chars - 1] + "."
+
+
+MENU = '<nav><ul>' + '<li><a href="/x">Topic</a></li>' * 20 + "</ul></nav>"
+
+
+def test_article_in_uneven_parts():
+    long, short = f"<p>{sentences(200)}</p>", f"<p>{sentences(100)}</p>"
+    sections = f"<section><h2>A</h2>{long * 10}</section><section><h2>B</h2>{short * 8}<div>{sentences(20)}</div></section>"
+    expected = ["A", *[sentences(200)] * 10, "B", *[sentences(100)] * 8, sentences(20)]
+    for menu in ("", MENU):
+        for kind in ("article", "div"):
+            assert main_text(f"<body>{menu}<{kind}>{sections}</{kind}></body>").split("\n") == expected
+        lead = f"<p>{sentences(80, 'lead')}</p>"
+        assert main_text(f"<body>{menu}{lead}<div>{long * 10}</div></body>").split("\n") == [sentences(80, "lead"), *[sentences(200)] * 10]
+
+
+def test_links_beside_the_article_stay_out():
+    links = "<ul>" + '<li><a href="/x">Another page</a></li>' * 9 + "</ul>"
+    replies = f'<section class="comments">{f"<p>{sentences(300)}</p>" * 9}</section>'
+    page = f"<body>{MENU}<article><div>{f'<p>{sentences(200)}</p>' * 3}</div>{links}</article><div>{links}{replies}</div></body>"
+    assert main_text(page).split("\n") == [sentences(200)] * 3
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "plain  text", 4: "<p>a<!-- b", 5: "<nav>menu</nav>", 6: "<div>" * 3000 + "deep", 7: "a < b", 8: "<p>x&nbsp;y</p>" * 2, 9: "</p></div><b>q"}
     found = page_texts(spark.createDataFrame([(i, None, p, "x", "y") for i, p in pages.items()], SCHEMA)).collect()

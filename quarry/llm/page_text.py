@@ -27,6 +27,8 @@ SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal nav navbar "
     "navigation newsletter notice pagination popup promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Elements with these names can hold more text than the article.
+_REPLIES = frozenset("comment comments disqus".split())
 #: Elements that never have an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text stands apart from what is around them.
@@ -56,8 +58,9 @@ class _Element:
 
 
 def _skipped_names(tag: str, attributes: str) -> frozenset[str]:
-    """The listed words in an element's class, id and role."""
-    return SKIPPED_NAMES.intersection(word for x in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(x[1:]).lower()))
+    """The listed words in an element's names; the id of a heading or paragraph is a link target made of its text."""
+    named = (x for x in _NAMES.findall(attributes) if x[0].lower() != "id" or not (tag == "p" or tag in _HEADINGS))
+    return SKIPPED_NAMES.intersection(word for x in named for word in re.split(r"[^a-z]+", "".join(x[1:]).lower()))
 
 
 def _parse(page: str) -> tuple[_Element, list[_Element]]:
@@ -126,9 +129,23 @@ def _density(x: _Element, share: float) -> float:
 
 
 def _hide_named(elements: list[_Element]) -> None:
-    """Hide what has a listed name, with all it holds."""
+    """Hide what has a listed name, with all it holds.
+
+    The word may also describe the layout of a wrapper around the article ("has-sidebar").  So an element stays if it holds the main
+    element, the longest article or most of the page's text.
+    """
+    if not any(x.names for x in elements):
+        return
+    _count(elements, hidden=False)
+    wrappers, articles = set(), [x for x in elements if x.tag == "article" and not x.hidden and not x.names]
+    for x in [*(x for x in elements if x.tag == "main"), *sorted(articles, key=lambda x: -x.chars)[:1]]:
+        while x and x not in wrappers:
+            wrappers.add(x)
+            x = x.parent
     for x in elements[1:]:
-        x.hidden = x.hidden or x.parent.hidden or bool(x.names and x.tag not in ("html", "body", "article", "main"))
+        stays = not x.names or x in wrappers or x.tag in ("html", "body", "article", "main")
+        stays = stays or (x.chars * 2 > elements[0].chars and _REPLIES.isdisjoint(x.names))
+        x.hidden = x.hidden or x.parent.hidden or not stays
 
 
 def _children(x: _Element) -> list[_Element]:

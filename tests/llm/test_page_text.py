@@ -59,6 +59,17 @@ def test_links_beside_the_article_stay_out():
     assert main_text(page).split("\n") == [sentences(200)] * 3
 
 
+def test_names_of_wrappers_and_headings():
+    story = f'<h2 id="social-history">Social history</h2><p id="related">{sentences(150)}</p>' * 3
+    rest = f'<div class="sidebar"><p>{sentences(150, "aside")}</p></div><div id="comments"><article class="comment"><p>{sentences(900, "reply")}</p></article></div>'
+    expected = ["Social history", sentences(150)] * 3
+    for name in ('class="layout has-sidebar"', 'id="page" class="no-sidebar"'):
+        for kind in ("article", "main"):
+            assert main_text(f"<body><div {name}><{kind}>{story}</{kind}></div>{rest}</body>").split("\n") == expected
+            assert main_text(f"<body><div {name}><{kind}>{story}</{kind}>{rest}</div></body>").split("\n") == expected
+        assert main_text(f"<body>{MENU}<div {name}><div>{story}</div></div></body>").split("\n") == expected
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "plain  text", 4: "<p>a<!-- b", 5: "<nav>menu</nav>", 6: "<div>" * 3000 + "deep", 7: "a < b", 8: "<p>x&nbsp;y</p>" * 2, 9: "</p></div><b>q"}
     found = page_texts(spark.createDataFrame([(i, None, p, "x", "y") for i, p in pages.items()], SCHEMA)).collect()

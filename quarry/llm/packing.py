@@ -28,7 +28,7 @@ END_ID = 0
 TOKENIZER = "word_bpe_49k.json"
 
 _WIDE, _SHORT = pa.int64(), pa.int32()
-_PIECE = pa.schema([("doc_id", _WIDE), ("piece", _SHORT), ("start", _WIDE), ("length", _WIDE), ("ids_crc32", _WIDE), ("task", _SHORT), ("number", _WIDE)])
+_PIECE = pa.schema([("doc_id", _WIDE), ("piece", _SHORT), ("start", _WIDE), ("length", _WIDE), ("ids", pa.list_(_SHORT)), ("task", _SHORT), ("number", _WIDE)])
 
 
 @dataclass
@@ -94,14 +94,18 @@ def _pieces(content: str, room: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in texts.blocks(batches):
             rows = []
             found = encoder.encode([(t or "").split(" ") for t in batch.column("text").to_pylist()])
+            end = END_ID.to_bytes(4, "little")
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), found, strict=True):
-                ids += END_ID.to_bytes(4, "little")
-                for piece, at in enumerate(range(0, len(ids), room * 4)):
-                    part = ids[at : at + room * 4]
-                    size = len(part) // 4
-                    rows.append((doc_id, piece, at // 4, size, zlib.crc32(part), task, seen[size]))
+                tokens = len(ids) // 4 + 1
+                for piece, at in enumerate(range(0, tokens, room)):
+                    size = min(room, tokens - at)
+                    rows.append((doc_id, piece, at, size, task, seen[size]))
                     seen[size] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), _PIECE.types, strict=True)], schema=_PIECE)
+            doc_id, piece, start, length, tasks, number = zip(*rows, strict=True)
+            ids = np.frombuffer(b"".join(x + end for x in found), "<i4")
+            listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), _SHORT), pa.array(ids))
+            columns = [doc_id, piece, start, length, listed, tasks, number]
+            yield pa.RecordBatch.from_arrays([x if x is listed else pa.array(x, t) for x, t in zip(columns, _PIECE.types, strict=True)], schema=_PIECE)
 
     return run
 
@@ -123,8 +127,16 @@ def _places(plan: Plan) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pieces with a checksum in place of their ids."""
+    for batch in batches:
+        data, at = batch.column("ids").flatten().to_numpy().astype("<i4", copy=False), np.cumsum([0, *batch.column("length").to_pylist()])
+        sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], _WIDE)
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+
+
 def packed(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 
     A document is its text's ids (NULL and empty texts have none) and one end id; only one longer than ``room`` is cut.  Pieces of a
     sequence follow each other without gaps from offset 0.  ``tokenizer`` is the content of a tokenizer file whose
@@ -133,7 +145,7 @@ def packed(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> Data
     The plan has a few thousand rows at most, whatever the corpus: it depends on ``room`` distinct lengths.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
     pieces = saved(docs.mapInArrow(_pieces(tokenizer, room), f"{schema}, task int, number bigint"), "pieces")
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -144,5 +156,7 @@ def packed(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> Data
 
 
 def run_packed(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences."""
-    return packed(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file(TOKENIZER))
+    """All documents packed into sequences; the ids are given as a checksum."""
+    pieces = packed(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file(TOKENIZER))
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
+    return pieces.mapInArrow(_digests, schema)

@@ -42,8 +42,8 @@ def check(rows, texts, room):
     for i, text in texts.items():
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
         cuts = [ids[k : k + room] for k in range(0, len(ids), room)]
-        got = sorted((r.piece, r.start, r.length, r.ids_crc32) for r in by_doc[i])
-        assert got == [(k, k * room, len(c), zlib.crc32(np.array(c, "<u4").tobytes())) for k, c in enumerate(cuts)]
+        got = sorted((r.piece, r.start, r.length, r.ids if "ids" in r else r.ids_crc32) for r in by_doc[i])
+        assert got == [(k, k * room, len(c), c if "ids" in by_doc[i][0] else zlib.crc32(np.array(c, "<u4").tobytes())) for k, c in enumerate(cuts)]
     for places in by_sequence.values():
         end = 0
         for offset, length in sorted(places):
@@ -56,7 +56,9 @@ def check(rows, texts, room):
 def test_odd_texts(spark):
     texts = {1: None, 2: "", 3: "Don't  STOP\n\nnow\t1234!!", 4: "a " * 500, 5: "<|endoftext|> x<|startoftext|>", 6: "é é ＡΣ ΟΔΟΣ", 7: "x" * 3000, 8: "\x1c\x85 　b"}
     frame = spark.createDataFrame([(i, t, "x", "y") for i, t in texts.items()], SCHEMA)
-    check(packed(frame, tokenizer_file(TOKENIZER), 64).collect(), texts, 64)
+    rows = packed(frame, tokenizer_file(TOKENIZER), 64).collect()
+    assert all(len(r.ids) == r.length for r in rows)
+    check(rows, texts, 64)
     assert packed(frame.limit(0), tokenizer_file(TOKENIZER)).count() == 0
 
 

@@ -1,6 +1,10 @@
 """The pipeline's stages on a small corpus whose right outcome is plain."""
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from quarry.llm.packing import TOKENIZER
+from quarry.llm.tokens import tokenizer_file
 
 
 def test_stages_keep_what_they_should(spark, tmp_path):
@@ -24,4 +28,5 @@ def test_stages_keep_what_they_should(spark, tmp_path):
         left.append({r.doc_id: r for r in docs.collect()})
     assert [set(x) for x in left] == [{1, 2, 3, 4, 5, 8}, {1, 3, 4, 5, 8}, {1, 4, 5, 8}, {1, 4, 5, 8}]
     assert left[-1][4].text == words(2) + "." and left[-1][8].text == words(4) and left[-1][4].n_chars == len(words(2)) + 1
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 4, 5, 8}
+    packed, library = corpus_pipeline.run(spark, str(tmp_path)).collect(), Tokenizer.from_str(tokenizer_file(TOKENIZER))
+    assert {r.doc_id: r.ids for r in packed} == {i: [*library.encode(r.text, add_special_tokens=False).ids, 0] for i, r in left[-1].items()}

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import texts
@@ -21,7 +21,7 @@ from quarry.llm import texts
 #: Hash buckets of the n-grams (a power of two), and the lengths of the n-grams in bytes.
 DIMENSIONS = 1 << 13
 LENGTHS = (1, 2, 3)
-#: Labelled texts to learn from, in all languages together, about; the vectors of these are collected.
+#: Different labelled texts to learn from, in all languages together; the vectors of these are collected.
 SAMPLE_ROWS = 2400
 CENTROIDS = 3
 #: The lowest cosine to the nearest centroid at which a text still counts as being in a known language.
@@ -89,18 +89,21 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int = CENTROIDS) -> Centroids:
-    """Centroids of a sample of about ``sample_rows`` labelled texts, the same number for every language.
+    """Centroids of a sample of up to ``sample_rows`` different labelled texts, the same number for every language that has enough.
 
-    ``labelled`` has ``text`` and ``lang``; rows where either is NULL teach nothing.  The sample is picked by a hash of the
-    text, so it doesn't depend on the order of rows; without labelled rows there are no languages.
+    ``labelled`` has ``text`` and ``lang``; rows where either is NULL teach nothing.  Each language gives its texts with the lowest
+    hashes, so the sample depends neither on the order of rows nor on copies; without labelled rows there are no languages.
     """
-    labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return Centroids(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [])
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_rows / len(sizes) / n))))
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
-    rows = picked.mapInArrow(_vectors, "lang string, tf binary").toArrow()
+    each = max(1, sample_rows // len(sizes))
+    # Twice as many as needed and some more, as the counts are estimates; only these are compared and ranked.
+    limits = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (2 * each + 50) / max(n, 1)) * 2.0**64 - 2.0**63)))
+    lowest = labelled.where(F.col("hash") <= limits[F.col("lang")]).dropDuplicates(["lang", "hash"])
+    picked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= each)
+    rows = picked.select("text", "lang").mapInArrow(_vectors, "lang string, tf binary").toArrow()
     tf = np.frombuffer(b"".join(rows.column("tf").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     langs = np.array(rows.column("lang").to_pylist(), object)
     weights = (np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))) + 1).astype(np.float32)

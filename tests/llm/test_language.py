@@ -37,6 +37,16 @@ def test_odd_texts(spark, model):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_a_language_of_copies_is_learned(spark):
+    """Invented texts; one language has many copies of one text, the others have many texts."""
+    words = {"en": "the cat and the dog", "de": "die katze und der hund", "fr": "le chat avec le chien"}
+    rows = [(i, f"{t} {i}", lang, "x") for i in range(300) for lang, t in words.items()]
+    copies = [(i, "un gatto insieme al cane", "it", "x") for i in range(3000)]
+    model = learn(spark.createDataFrame(rows + copies, SCHEMA), sample_rows=40)
+    assert set(model.languages) == {"de", "en", "fr", "it"} and model.languages.count("it") == 1
+    assert identify(spark.createDataFrame(copies[:1], SCHEMA), model).first().lang_pred == "it"
+
+
 def test_nothing_to_learn_from_and_no_rows(spark, model):
     empty = spark.createDataFrame([], SCHEMA)
     assert identify(empty, model).count() == 0

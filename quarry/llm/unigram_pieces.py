@@ -184,5 +184,5 @@ def encoded(docs: DataFrame, model: bytes, with_ids: bool = True) -> DataFrame:
 
 
 def run_encoded(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents encoded and decoded again; the ids are given as a checksum."""
-    return encoded(spark.read.parquet(f"{folder}/documents.parquet"), model_file(), with_ids=False)
+    """All documents encoded and decoded again."""
+    return encoded(spark.read.parquet(f"{folder}/documents.parquet"), model_file())

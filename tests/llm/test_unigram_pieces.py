@@ -46,7 +46,7 @@ def test_scores_are_the_best_and_texts_come_back(encoder):
 
 def test_documents_and_odd_texts(spark, sf001):
     found = run_encoded(spark, sf001)
-    assert found.where("round_trip and n_pieces > 0").count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
+    assert found.where("round_trip and n_pieces > 0 and size(ids) = n_pieces").count() == spark.read.parquet(f"{sf001}/documents.parquet").count()
     odd = {1: None, 2: "", 3: " ", 4: "  two  spaces \n", 5: "a" * 5000, 6: "the the"}
     rows = {r.doc_id: r for r in encoded(spark.createDataFrame([(i, t, "x", "y") for i, t in odd.items()], SCHEMA), model_file()).collect()}
     assert all(r.round_trip and len(r.ids) == r.n_pieces for r in rows.values())

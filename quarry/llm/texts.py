@@ -62,7 +62,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
 
 
 #: ASCII letters in lower case, digits, and every byte of non-ASCII characters; 0 for what separates words.
-_WORD_BYTES = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 0 for b in range(256)], np.uint8)
+WORD_BYTES = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 0 for b in range(256)], np.uint8)
 
 
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,9 +75,9 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cuts[at] = True
     while begin < len(data):
         end = min(begin + PIECE_BYTES, len(data))
-        while end < len(data) and _WORD_BYTES[data[end]] and not cuts[end]:
+        while end < len(data) and WORD_BYTES[data[end]] and not cuts[end]:
             end += 1
-        codes = _WORD_BYTES[data[begin:end]]
+        codes = WORD_BYTES[data[begin:end]]
         inside = codes != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1] | cuts[begin + 1 : end]

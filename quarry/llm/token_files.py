@@ -8,18 +8,16 @@ skips the stripes and row groups that can't hold them.
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import texts
-from quarry.llm.tokens import REMEMBERED_CHARS, STABLE_CUT, PartEncoder, part_encoder, tokenizer_file
+from quarry.llm.tokens import PartEncoder, part_encoder, tokenizer_file
 from quarry.session import saved, scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -34,9 +32,12 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
-#: A space between two white-space characters (or at the end): splitting there would change the tokens.  Some texts
-#: without such a place may match too; they only take longer.
-_UNSTABLE_SPACE = r"[\pZ\x{0}-\x{1F}\x{85}] ([\pZ\x{0}-\x{1F}\x{85}]|$)"
+#: Ids that a worker remembers; then it starts anew.
+REMEMBERED_IDS = 8_000_000
+#: Longer pieces of text aren't remembered.
+LONGEST_PIECE = 256
+#: White-space characters by the number of their UTF-8 bytes, each as one number.
+_BLANKS = {n: [int.from_bytes(b) for c in range(0x3001) if chr(c).isspace() and len(b := chr(c).encode()) == n] for n in (1, 2, 3)}
 
 _STORED = "doc_id bigint, part int, at bigint, n_tokens bigint, ids array<int>"
 
@@ -52,78 +53,128 @@ def _token_bytes(encoder: PartEncoder) -> np.ndarray:
     return sizes
 
 
-class WordIds:
-    """Ids of the words between spaces, each encoded once and kept end to end in one array."""
+class PieceIds:
+    """Ids of the pieces that texts are made of, each encoded once and kept end to end in one array.
+
+    Texts are cut only where byte-level splitting starts anew whatever stands around: before a space next to a visible character,
+    around a single line break, and before punctuation after a letter or digit (unless a special token holds that sign).
+    Remembered pieces are found by a 64-bit hash.
+    """
 
     def __init__(self, encoder: PartEncoder) -> None:
         self.encoder, self.token_bytes = encoder, _token_bytes(encoder)
+        signs = np.arange(128, dtype=np.uint8)
+        self.visible, self.letter = np.zeros(256, bool), np.zeros(256, bool)
+        self.visible[33:127] = True
+        # First bytes of characters none of which is white space.
+        self.opens = self.visible.copy()
+        self.opens[0xC3:0xE0] = self.opens[0xE4:0xF5] = True
+        self.letter[:128] = [chr(x).isalnum() for x in signs]
+        kept = "'" + "".join(t.content for t in encoder.tokenizer.get_added_tokens_decoder().values())
+        self.punctuation = self.visible & ~self.letter & ~np.isin(np.arange(256), [ord(c) for c in kept if c.isascii()])
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.begins, self.chars = array("I"), array("q", [0]), 0
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words end to end in one text, and cut its ids where the words end."""
-        text = "".join(words)
-        (found,) = self.encoder.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        self.hashes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, np.uint32)
+
+    def cut(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the pieces of texts begin; ``at`` is where the texts do."""
+        starts, visible = np.zeros(len(data) + 1, bool), self.visible[data]
+        # A neighbour in another text does no harm, since a piece begins there anyway.
+        starts[1:-2] = (data[1:-1] == 32) & (visible[:-2] | self.opens[data[2:]])
+        starts[1:-1] |= self.letter[data[:-1]] & self.punctuation[data[1:]]
+        line = np.flatnonzero((data[1:-1] == 10) & visible[:-2] & visible[2:]) + 1
+        line = line[~np.isin(line, at) & ~np.isin(line + 1, at)]
+        starts[line] = starts[line + 1] = True
+        starts[at] = True
+        return np.flatnonzero(starts[:-1])
+
+    def encode_new(self, data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode new pieces: all ids, where each piece's begin, and how many there are.
+
+        They stand in one text with line breaks between them, whose ids belong to no piece.
+        """
+        ends = np.cumsum(sizes + 1)
+        text = np.full(int(ends[-1]), 10, np.uint8)
+        inside = np.ones(len(text), bool)
+        inside[ends - 1] = False
+        text[inside] = data[_ranges(begins, sizes)]
+        (found,) = self.encoder.tokenizer.encode_batch_fast([text[:-1].tobytes().decode()], add_special_tokens=False)
         ids = np.array(found.ids, np.uint32)
-        ends = np.cumsum(self.token_bytes[ids])
-        sizes = pc.binary_length(pa.array(words, pa.large_string())).to_numpy()
-        cuts = np.searchsorted(ends, np.cumsum(sizes, dtype=np.int64), "right") + len(self.ids)
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
-        self.ids.frombytes(ids.tobytes())
-        self.begins.frombytes(cuts.tobytes())
-        self.chars += len(text)
-
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """The number of each word; unknown ones are encoded first."""
-        known = self.numbers
-        new = [w for w in words if w not in known]
-        if new:
-            new = list(dict.fromkeys(new))
-            # White space at a word's ends could join that of its neighbour.
-            joined = [w[:1] == " " and w[1:] == w[1:].strip() != "" for w in new] if len(new) > 1 else [False]
-            if any(joined):
-                self.learn([w for w, j in zip(new, joined, strict=True) if j])
-            for word, j in zip(new, joined, strict=True):
-                if not j:
-                    self.learn([word])
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        upto = np.concatenate([[0], np.cumsum(self.token_bytes[ids])])
+        first, last = np.searchsorted(upto, ends - sizes - 1), np.searchsorted(upto, ends - 1)
+        return ids, first, last - first
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text begins (one more entry at the end)."""
-        if self.chars > REMEMBERED_CHARS:
+        if len(self.ids) > REMEMBERED_IDS:
             self.clear()
-        column = pc.fill_null(column, "")
-        odd = pc.match_substring_regex(column, _UNSTABLE_SPACE)
-        parts = pc.split_pattern(pc.if_else(odd, "", column), " ")
-        first = parts.offsets.to_numpy().astype(np.int64)
-        words = parts.flatten().dictionary_encode()
-        numbers = self.look_up(pc.binary_join_element_wise("", words.dictionary, " ").to_pylist())[words.indices.to_numpy()]
-        numbers[first[:-1] - first[0]] = self.look_up(pc.list_element(parts, 0).to_pylist())
-        rows = np.repeat(np.arange(len(column)), np.diff(first))
-        if pc.any(odd).as_py():
-            whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
-            found = [STABLE_CUT.split(column[int(i)].as_py()) for i in whole]
-            more = self.look_up([w for x in found for w in x])
-            kept = ~np.isin(rows, whole)
-            rows = np.concatenate([rows[kept], np.repeat(whole, [len(x) for x in found])])
-            order = np.argsort(rows, kind="stable")
-            rows, numbers = rows[order], np.concatenate([numbers[kept], more])[order]
-        begins = np.array(self.begins)
-        sizes = np.diff(begins)[numbers]
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1]) + np.repeat(begins[numbers] - ends + sizes, sizes)
-        per_text = np.bincount(rows, sizes, len(column)).astype(np.int64)
-        return np.array(self.ids)[places], np.concatenate([[0], np.cumsum(per_text)])
+        data, at = texts.text_bytes(column)
+        if not len(data):
+            return np.empty(0, np.uint32), at
+        begins = self.cut(data, at)
+        sizes = np.diff(np.append(begins, len(data)))
+        hashes = _hashes(data, begins, sizes)
+        distinct, sample, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        place = np.searchsorted(self.hashes, distinct)
+        new = np.ones(len(distinct), bool)
+        inner = place < len(self.hashes)
+        new[inner] = self.hashes[place[inner]] != distinct[inner]
+        if new.any():
+            where = sample[new]
+            begin, size = begins[where], sizes[where]
+            # White space at a piece's ends (other than one space before it) would join the line breaks.
+            text_begin = begin + (data[begin] == 32) * (size > 1)
+            plain = ~(_blank(data, text_begin) | _blank(data, begin + size, ending=True))
+            first, count, found, total = np.zeros(len(where), np.int64), np.zeros(len(where), np.int64), [self.ids], len(self.ids)
+            for group in [np.flatnonzero(plain), *np.flatnonzero(~plain)[:, None]]:
+                if len(group):
+                    ids, first[group], count[group] = self.encode_new(data, begin[group], size[group])
+                    first[group] += total
+                    found.append(ids)
+                    total += len(ids)
+            self.ids = np.concatenate(found)
+            known = [np.insert(old, place[new], x) for old, x in zip((self.hashes, self.begins, self.sizes), (distinct[new], first, count), strict=True)]
+            self.hashes, self.begins, self.sizes = known
+            place = np.searchsorted(self.hashes, distinct)
+        numbers = place[numbers]
+        counts = self.sizes[numbers]
+        upto = np.concatenate([[0], np.cumsum(counts)])
+        return self.ids[_ranges(self.begins[numbers], counts)], upto[np.searchsorted(begins, at)]
+
+
+def _blank(data: np.ndarray, places: np.ndarray, ending: bool = False) -> np.ndarray:
+    """Whether a white-space character begins at each place, or ends there."""
+    out = np.zeros(len(places), bool)
+    for width, codes in _BLANKS.items():
+        code = np.zeros(len(places), np.int64)
+        for k in range(width):
+            code = code << 8 | data[np.minimum(places + (k - width if ending else k), len(data) - 1)]
+        out |= np.isin(code, codes)
+    return out
+
+
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1]) + np.repeat(begins - ends + sizes, sizes)
+
+
+def _hashes(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each piece; long pieces get one of their own each time."""
+    up, down = texts.powers(len(data))
+    sums = np.add.reduceat((data + np.uint64(1)) * up, begins) * down[begins]
+    long = np.flatnonzero(sizes > LONGEST_PIECE)
+    sums[long] = np.random.default_rng(len(data)).integers(0, 1 << 63, len(long), np.uint64)
+    return texts.mix(sums)
 
 
 def _encoded(content: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, before = WordIds(part_encoder(content)), TaskContext.get().partitionId(), 0
+        pieces, part, before = PieceIds(part_encoder(content)), TaskContext.get().partitionId(), 0
         for batch in texts.blocks(batches):
-            ids, begins = words.encode(batch.column("text"))
+            ids, begins = pieces.encode(batch.column("text"))
             ids = np.insert(ids, begins[1:], end_id).astype(np.int32)
             begins = begins + np.arange(len(begins))
             columns = {

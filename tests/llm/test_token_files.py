@@ -26,7 +26,7 @@ def check(rows, texts):
 
 def test_made_up_texts(spark, tmp_path):
     rng = random.Random(1)
-    signs = ["a", "Be", " ", " ", "  ", "\n", "\t", "　", "\x85", "\x1c", "'s", "1", "é", "<|endoftext|>", "中", "!", "\x01"]
+    signs = ["a", "Be", " ", " ", "  ", "\n", "\t", "　", "\x85", "\x1c", "'s", "1", "é", "<|endoftext|>", "中", "!", "”", "😀", "\x01"]
     texts = [None, "", " ", "   ", "中文" * 5000, "x" * 9000] + ["".join(rng.choices(signs, k=rng.randint(1, 14))) for _ in range(1500)]
     frame = spark.createDataFrame([(i * 7 % 1506, t, 0, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, part int, ids string")
     path = str(tmp_path / "tokens")

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import age_years
 from quarry.operators.ordered import materialize
 from quarry.operators.relational import rows_at_max
-from quarry.session import scratch_path
+from quarry.session import saved, scratch_path
 from quarry.sources import files
-from quarry.sources.tables import create_table, load_table, read_table
+from quarry.sources.tables import create_table, flag_bad, load_table, read_table, replace_contents
 
 AS_OF = dt.date(2024, 1, 1)
 
@@ -291,6 +291,42 @@ def load(spark: SparkSession, rooms: DataFrame, students: DataFrame, database: s
 
 # Jobs over a folder of tables.
 
+ROOM_FIELDS = "id BIGINT, name STRING"
+STUDENT_FIELDS = "id BIGINT, birthday DATE, name STRING, room BIGINT, sex STRING"
+
+
+def load_json(spark: SparkSession, rooms: str, students: str, database: str, location: str) -> DataFrame:
+    """Load JSON files into the typed tables ``rooms`` and ``students``, each table whole or not at all.
+
+    ``rooms`` and ``students`` are folders of files that hold one JSON array of records each.  The tables are created if absent.
+    If any record of a table is bad (no id, an id that another record has too, or too long a text), the table
+    keeps what it held; otherwise it holds exactly the records read.  A file that isn't valid JSON counts as a record without an id.
+
+    Returns every record read, with ``table_name``, whether it is ``bad`` and whether its table was ``loaded``.
+    """
+    plan = [("rooms", rooms, ROOM_FIELDS, ROOMS_COLUMNS, ROOMS_LENGTHS), ("students", students, STUDENT_FIELDS, STUDENTS_COLUMNS, STUDENTS_LENGTHS)]
+    found = []
+    for name, path, fields, columns, lengths in plan:
+        create_table(spark, f"{database}.{name}", columns, f"{location}/{name}")
+        names = [f.split()[0] for f in fields.split(", ")]
+        records = saved(flag_bad(files.read_json_array(spark, path, fields).select(*names), "id", lengths), f"{name}-records")
+        loaded = records.where("bad").isEmpty()
+        if loaded:
+            replace_contents(spark, f"{database}.{name}", records.select(*names))
+        found.append(records.withColumns({"table_name": F.lit(name), "loaded": F.lit(loaded)}))
+    both = found[0].unionByName(found[1], allowMissingColumns=True)
+    return both.select("table_name", "id", "name", "birthday", "room", "sex", "bad", "loaded")
+
+
+JSON_LOAD_SQL = """
+WITH r AS (SELECT 'rooms' AS table_name, id, name, NULL::DATE AS birthday, NULL::BIGINT AS room, NULL::VARCHAR AS sex,
+                  id IS NULL OR count(*) OVER (PARTITION BY id) > 1 OR coalesce(length(name) > 10, false) AS bad FROM rooms),
+s AS (SELECT 'students' AS table_name, id, name, birthday, room, sex,
+             id IS NULL OR count(*) OVER (PARTITION BY id) > 1 OR coalesce(length(name) > 50, false) OR coalesce(length(sex) > 1, false) AS bad FROM students)
+SELECT *, NOT bool_or(bad) OVER (PARTITION BY table_name) AS loaded FROM (SELECT * FROM r UNION ALL SELECT * FROM s)
+"""
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "rooms"), read_table(spark, folder, "students")
 

@@ -4,25 +4,33 @@ Tables: film (with its category and list price ``rental_rate``), actor, film_act
 inventory (copies of films), renter (customers with a city) and rental (one row per rental,
 repeated rows being copies of the same ``rental_id``).
 
-The rental table is by far the largest and its customers and copies are heavily skewed, so
-rentals are first reduced to one row per (customer, copy) with counts and summed seconds;
-only that reduced table meets the dimension tables.  Dimension joins are left to adaptive
+The rental table is by far the largest and its customers and copies are heavily skewed.  It meets the
+small tables first and is then reduced by partial aggregates.  Joins are left to adaptive
 execution, which broadcasts a side when its measured size allows and otherwise uses a
 shuffle join with skew splitting.
+
+Two jobs keep tables current: ``apply_rentals`` merges batches of new and returned rentals, and ``follow_copies`` reads
+rentals as they arrive and keeps the latest one of every film copy.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.columns import elapsed_microseconds, elapsed_seconds
 from quarry.operators.aggregate import correlated_aggregate, with_group_total
 from quarry.operators.relational import rows_at_max, top_distinct_values
+from quarry.sources import keyed
 from quarry.sources.tables import read_table
+from quarry.streaming import ingest
 
 SECONDS_PER_DAY = 86400.0
 
+RENTAL_COLUMNS = "rental_id BIGINT, rental_date TIMESTAMP_NTZ, inventory_id BIGINT, customer_id BIGINT, return_date TIMESTAMP_NTZ, staff_id INT"
+COPY_COLUMNS = "inventory_id BIGINT, rental_id BIGINT, customer_id BIGINT, rental_date TIMESTAMP_NTZ, available BOOLEAN, rentals BIGINT"
+
 
 def films_per_category(film: DataFrame) -> DataFrame:
     """Films per category, most first, ties by category."""
@@ -253,6 +261,82 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def apply_rentals(spark: SparkSession, table: str, batch: DataFrame, buckets: int = 16) -> int:
+    """Merge a batch of new and since returned rentals into the keyed table at ``table``; gives the table's version.
+
+    A rental known before has its row replaced, and a new one is added.  Of several rows of one rental in a batch, the one with the latest return
+    counts.  The table is created if there is none; applying a batch again leaves it as it is.
+    """
+    keyed.create_keyed_table(spark, table, RENTAL_COLUMNS, ["rental_id"], buckets)
+    return keyed.merge_rows(spark, table, batch, newest=["return_date"])
+
+
+def copy_status(rental: DataFrame) -> DataFrame:
+    """For every film copy its latest rental, whether it is back, and how many rentals there were.
+
+    The latest rental has the greatest date, then the greatest id.  Rows equal in ``rental_id`` are one rental.  Works on
+    tables and on streams; a stream remembers every rental id, so that copies of a rental are recognised however late they arrive.
+    """
+    latest = F.max(F.struct("rental_date", "rental_id", "customer_id", F.col("return_date").isNotNull().alias("available")))
+    status = rental.dropDuplicates(["rental_id"]).groupBy("inventory_id").agg(latest.alias("latest"), F.count("*").alias("rentals"))
+    return status.select("inventory_id", "latest.rental_id", "latest.customer_id", "latest.rental_date", "latest.available", "rentals")
+
+
+COPY_STATUS_SQL = """
+WITH once AS (SELECT DISTINCT * FROM rental)
+SELECT inventory_id, arg_max(rental_id, (rental_date, rental_id)) AS rental_id, arg_max(customer_id, (rental_date, rental_id)) AS customer_id,
+       max(rental_date) AS rental_date, arg_max(return_date IS NOT NULL, (rental_date, rental_id)) AS available, count(*) AS rentals
+FROM once GROUP BY inventory_id
+"""
+
+
+def follow_copies(spark: SparkSession, landing: str, table: str, checkpoint: str, trigger: str = "once",
+                  files_per_batch: int | None = None, buckets: int = 16) -> StreamingQuery:
+    """Read rentals from Parquet files as they land, and keep the status of every copy in the keyed table at ``table``.
+
+    Each batch merges the copies that it concerns.  A batch that is repeated after a failure changes nothing.
+    """
+    keyed.create_keyed_table(spark, table, COPY_COLUMNS, ["inventory_id"], buckets)
+    reader = spark.readStream.schema(RENTAL_COLUMNS).option("maxFileAge", ingest.MAX_FILE_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return ingest.keep_current(copy_status(reader.parquet(landing)), table, checkpoint, trigger)
+
+
+def payment_check(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame) -> DataFrame:
+    """Rentals that weren't paid at their film's list price, and money that belongs to no rental.
+
+    ``finding`` is the first that applies: ``unknown rental`` (no such rental, or a payment that names none), ``no price`` (the
+    copy or its film is missing), ``unpaid``, ``underpaid`` or ``overpaid``.  Payments without a rental form one row.
+    Copies of a payment or a rental count once; payments without an amount count, but add nothing.
+    """
+    paid = (payment.dropDuplicates(["payment_id"]).groupBy("rental_id")
+            .agg(F.count("*").alias("payments"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(15,2)").alias("paid"))
+            .withColumnRenamed("rental_id", "paid_rental"))
+    prices = inventory.select("inventory_id", "film_id").join(film.select("film_id", F.col("rental_rate").alias("due")), "film_id")
+    rented = (rental.select("rental_id", "inventory_id", "customer_id").dropDuplicates(["rental_id"])
+              .join(prices.drop("film_id"), "inventory_id", "left").withColumn("known", F.lit(True)))
+    both = rented.join(paid, F.col("rental_id") == F.col("paid_rental"), "full")
+    due, total, payments = F.col("due"), F.coalesce("paid", F.lit(0).cast("decimal(15,2)")), F.coalesce("payments", F.lit(0).cast("bigint"))
+    finding = (F.when(F.col("known").isNull(), "unknown rental").when(due.isNull(), "no price").when(payments == 0, "unpaid")
+               .when(total < due, "underpaid").otherwise("overpaid"))
+    return both.where(~total.eqNullSafe(due)).select(F.coalesce("rental_id", "paid_rental").alias("rental_id"), "customer_id", "due",
+                                                     payments.alias("payments"), total.alias("paid"), finding.alias("finding"))
+
+
+PAYMENT_CHECK_SQL = """
+WITH p AS (SELECT rental_id, count(*) AS payments, coalesce(sum(amount), 0) AS paid FROM (SELECT DISTINCT * FROM payment) GROUP BY rental_id),
+r AS (SELECT DISTINCT rental_id, inventory_id, customer_id FROM rental),
+b AS (SELECT coalesce(r.rental_id, p.rental_id) AS rental_id, r.rental_id IS NOT NULL AS known, customer_id, rental_rate AS due,
+             coalesce(payments, 0) AS payments, coalesce(paid, 0) AS paid
+      FROM r FULL JOIN p ON r.rental_id = p.rental_id LEFT JOIN inventory i ON i.inventory_id = r.inventory_id LEFT JOIN film f ON f.film_id = i.film_id)
+SELECT rental_id, customer_id, due, payments, paid,
+       CASE WHEN NOT known THEN 'unknown rental' WHEN due IS NULL THEN 'no price' WHEN payments = 0 THEN 'unpaid'
+            WHEN paid < due THEN 'underpaid' ELSE 'overpaid' END AS finding
+FROM b WHERE paid IS DISTINCT FROM due
+"""
+
+
 def run_films_per_category(spark: SparkSession, folder: str) -> DataFrame:
     return films_per_category(_t(spark, folder, "film"))
 
@@ -414,3 +498,11 @@ FROM m JOIN f ON f.customer_id = m.customer_id GROUP BY 1, 2
 
 def run_monthly_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_cohorts(_t(spark, folder, "rental"))
+
+
+def run_payment_check(spark: SparkSession, folder: str) -> DataFrame:
+    return payment_check(*[read_table(spark, folder, t) for t in ("payment", "rental", "inventory", "film")])
+
+
+def run_copy_status(spark: SparkSession, folder: str) -> DataFrame:
+    return copy_status(read_table(spark, folder, "rental"))

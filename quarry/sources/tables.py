@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,17 +55,38 @@ def bad_records(df: DataFrame, key: str, max_lengths: dict[str, int], table_name
     )
 
 
+def flag_bad(df: DataFrame, key: str, max_lengths: dict[str, int]) -> DataFrame:
+    """The same rows with ``bad``: the key is NULL or occurs in another row too, or a text is longer than allowed."""
+    repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_n")).where("_n > 1")
+    too_long = [F.coalesce(F.length(c) > n, F.lit(False)) for c, n in max_lengths.items()]
+    bad = reduce(lambda a, b: a | b, too_long, F.col(key).isNull() | F.col("_n").isNotNull())
+    return df.join(repeated, F.col(key) == F.col("_key"), "left").select(*[df[c] for c in df.columns], bad.alias("bad"))
+
+
+def replace_contents(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Give table ``name`` new contents in one step, matching columns by position.
+
+    The rows are written to a new folder beside the table's present one, and then the catalog is told of it: if the
+    write fails, the table keeps its contents.  The old folder stays.
+    """
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    folder = f"{described.data_type.rsplit('/', 1)[0]}/{name.split('.')[-1]}-{uuid.uuid4().hex}"
+    fields = spark.table(name).schema.fields
+    df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields, strict=True)]).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def load_table(spark: SparkSession, df: DataFrame, name: str, key: str,
                max_lengths: dict[str, int], report_path: str) -> DataFrame:
     """Replace the contents of catalog table ``name`` with ``df`` only if every record is valid.
 
-    The checks run before anything is written, because an overwrite that fails part way
-    would leave the table empty.  The bad records are written to ``report_path`` first, so
+    The checks run before anything is written.  The bad records are written to ``report_path`` first, so
     the decision and the returned report come from the same rows; the table is written only
     when that report is empty.  Returns the report read back.
     """
     bad_records(df, key, max_lengths, name.split(".")[-1]).write.parquet(report_path)
     report = spark.read.parquet(report_path)
     if report.isEmpty():
-        df.write.insertInto(name, overwrite=True)
+        replace_contents(spark, name, df)
     return report

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quarry.sources import keyed
 from quarry.sources.files import CSV_READ_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -174,3 +175,14 @@ def load_published(spark: SparkSession, published: str, schema: StructType | str
     writer = (rows.writeStream.format("json").option("ignoreNullFields", "false")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _finish(_trigger(writer, trigger).start(documents), trigger)
+
+
+def keep_current(results: DataFrame, table: str, checkpoint: str, trigger: str = "once") -> StreamingQuery:
+    """Merge the changing rows of a streamed aggregate into the keyed table at ``table``.
+
+    The aggregate's state is in the checkpoint, so a restart goes on where the stream stopped; a batch that is
+    repeated after a failure changes nothing.
+    """
+    merge = lambda rows, _: keyed.merge_rows(rows.sparkSession, table, rows) and None
+    writer = results.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _finish(_trigger(writer, trigger).start(), trigger)

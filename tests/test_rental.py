@@ -6,6 +6,8 @@ from quarry.plans import rental as r
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (r.run_copy_status, r.COPY_STATUS_SQL),
+    (r.run_payment_check, r.PAYMENT_CHECK_SQL),
     (r.run_monthly_cohorts, r.MONTHLY_COHORTS_SQL),
     (r.run_store_monthly, r.STORE_MONTHLY_SQL),
     (r.run_late_rate_by_category, r.LATE_RATE_BY_CATEGORY_SQL),

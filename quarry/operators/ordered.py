@@ -16,6 +16,7 @@ Built on it:
 
 * ``row_index``          -- a global 1-based position in a total order (no single-task window);
 * ``exact_percentiles``  -- linear-interpolated percentiles per group from value counts;
+* ``roc_area``           -- how well a score tells two classes apart, from ranks with ties;
 * ``assign_chunks``      -- contiguous chunks of ``floor(n / k)`` rows in a total order.
 """
 
@@ -216,6 +217,19 @@ def exact_percentiles(
         *[F.max(F.when(F.col("_name") == k, F.col("_q"))).alias(k) for k in percentiles])
 
 
+def roc_area(df: DataFrame, score: str, positive: Column) -> DataFrame:
+    """One row: ``positives``, ``negatives`` and ``area``, the area under the ROC curve of ``score``.
+
+    The area is the chance that a random positive row has a higher score than a random negative one, ties counting
+    half; NULL if either kind is missing.  Rows are first counted per score, and the counts are summed up in order of score.
+    """
+    counts = df.groupBy(score).agg(F.count_if(positive).alias("_pos"), F.count_if(~positive).alias("_neg"))
+    ranked = ordered_scan(counts, [], [score], running={"_below": F.col("_neg")})
+    wins = F.sum(F.col("_pos") * (F.col("_below") - F.col("_neg") / 2))
+    pos, neg = F.coalesce(F.sum("_pos"), F.lit(0)), F.coalesce(F.sum("_neg"), F.lit(0))
+    return ranked.agg(pos.alias("positives"), neg.alias("negatives"), F.try_divide(wins, pos.cast("double") * neg).alias("area"))
+
+
 def assign_chunks(df: DataFrame, order: Sequence[str | Column], k: int, name: str = "chunk",
                   partitions: int | None = None) -> DataFrame:
     """Cut the rows, in ``order``, into ``k`` contiguous chunks numbered 1..k.

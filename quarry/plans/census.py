@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import bucket_ranges
 from quarry.operators.aggregate import argmax_flag, group_describe
 from quarry.operators.aggregate import value_shares as shares_of_values
-from quarry.operators.ordered import materialize
+from quarry.operators.ordered import materialize, roc_area
+from quarry.session import saved
 from quarry.sources.tables import read_table
 
 HIGH_INCOME = ">50K"
@@ -364,6 +368,41 @@ def answers(census: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+#: People whose record number is divisible by this are held out.
+HOLD_OUT = 5
+NUMBERS = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
+CATEGORY_FEATURES = 1 << 12
+
+
+def _features(census: DataFrame) -> DataFrame:
+    """People as vectors: numbers as they are, on a log scale and in steps, and categories by their hash.
+
+    ``?`` and NULL are categories of their own, so no one is left out.
+    """
+    number = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    columns = {f"{c}_value": number(c) for c in NUMBERS}
+    columns |= {f"{c}_log": F.log1p(F.greatest(number(c), F.lit(0.0))) for c in NUMBERS}
+    columns |= {f"{c}_step": F.coalesce(F.floor(number(c) / 5).cast("string"), F.lit("none")) for c in ("age", "education_num", "hours_per_week")}
+    columns |= {f"{c}_name": F.coalesce(F.col(c), F.lit("none")) for c in CATEGORICAL if c != "salary"}
+    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=CATEGORY_FEATURES)
+    return hasher.transform(census.select("record_id", "salary", *[v.alias(k) for k, v in columns.items()])).select("record_id", "salary", "features")
+
+
+def income_model(census: DataFrame, hold_out: int = HOLD_OUT) -> DataFrame:
+    """Learn who earns more than 50K, and judge the people held out: those whose record number is divisible by ``hold_out``.
+
+    A logistic regression over all others; neither a held-out person's salary nor anyone's record number has a part in it.
+    Returns ``record_id``, the recorded ``salary``, ``probability`` of a high income and the class ``predicted``.
+    """
+    people = saved(_features(census), "people")
+    held = F.col("record_id") % hold_out == 0
+    known = people.where(~held & F.col("salary").isNotNull()).withColumn("label", _high())
+    model = LogisticRegression(maxIter=60, regParam=0.002, family="binomial").fit(known)
+    probability = vector_to_array("probability")[1]
+    judged = model.transform(people.where(held)).select("record_id", "salary", probability.alias("probability"))
+    return judged.withColumn("predicted", F.when(F.col("probability") >= 0.5, HIGH_INCOME).otherwise("<=50K"))
+
+
 def _census(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "census")
 
@@ -434,3 +473,11 @@ def run_first_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_answers(spark: SparkSession, folder: str) -> DataFrame:
     return answers(_census(spark, folder))
+
+
+def run_income_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate who earns more than 50K, and report the area under the ROC curve over the people held out."""
+    judged = saved(income_model(_census(spark, folder)), "judged-people")
+    quality = roc_area(judged, "probability", F.col("salary") == HIGH_INCOME).first()
+    print(f"area under the ROC curve over {quality.positives + quality.negatives} held-out people: {quality.area}")
+    return judged

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import elapsed_seconds, fill_missing, format_day, strip_non_ascii, text_length
-from quarry.session import scratch_path
+from quarry.session import saved, scratch_path
 from quarry.sources import files
 from quarry.sources.tables import read_table
 
@@ -104,6 +104,36 @@ def csv_export(spark: SparkSession, reviews: DataFrame, path: str) -> DataFrame:
 CSV_EXPORT_SQL = "SELECT " + ", ".join(REVIEW_COLUMNS) + " FROM reviews"
 
 
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """Which words set bad reviews (score 1 or 2) apart from good ones (4 or 5).
+
+    Each word counts once per review, and copies of a review count once.  Words are runs of ASCII letters and digits in lower
+    case, after all other characters outside ASCII are deleted.  Shares are over all bad or good reviews, those without words too.
+    """
+    bad = F.col("score").isin(1, 2)
+    judged = reviews.select("review_id", "score", "content").dropDuplicates(["review_id"]).where(bad | F.col("score").isin(4, 5))
+    text = F.lower(strip_non_ascii(F.coalesce("content", F.lit(""))))
+    words = F.array_distinct(F.filter(F.split(text, "[^a-z0-9]+"), lambda w: w != ""))
+    # One entry without a word for each review: its counts are the numbers of all reviews.
+    found = judged.select(bad.alias("bad"), F.explode(F.concat(words, F.array(F.lit(None).cast("string")))).alias("word"))
+    counts = saved(found.groupBy("word").agg(F.count_if("bad").alias("low_reviews"), F.count_if(~F.col("bad")).alias("high_reviews")), "word-counts")
+    total = counts.where("word IS NULL").first()
+    low, high = (F.lit(total[c] if total and total[c] else None).cast("double") for c in ("low_reviews", "high_reviews"))
+    shares = counts.where("word IS NOT NULL").withColumns({"low_share": F.col("low_reviews") / low, "high_share": F.col("high_reviews") / high})
+    return shares.withColumn("ratio", F.try_divide("low_share", "high_share"))
+
+
+COMPLAINT_WORDS_SQL = """
+WITH r AS (SELECT DISTINCT review_id, score, content FROM reviews WHERE score IN (1, 2, 4, 5)),
+n AS (SELECT nullif(count(*) FILTER (score < 3), 0) AS low, nullif(count(*) FILTER (score > 3), 0) AS high FROM r),
+w AS (SELECT score, unnest(list_distinct(regexp_extract_all(lower(regexp_replace(content, '[^\\x00-\\x7F]', '', 'g')), '[a-z0-9]+'))) AS word FROM r),
+c AS (SELECT word, count(*) FILTER (score < 3) AS low_reviews, count(*) FILTER (score > 3) AS high_reviews FROM w GROUP BY word)
+SELECT word, low_reviews, high_reviews, low_reviews / low AS low_share, high_reviews / high AS high_share,
+       (low_reviews / low) / nullif(high_reviews / high, 0) AS ratio
+FROM c, n
+"""
+
+
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reviews")
 
@@ -174,3 +204,7 @@ FROM r GROUP BY app_version
 
 def run_version_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return version_ratings(_reviews(spark, folder))
+
+
+def run_complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    return complaint_words(read_table(spark, folder, "reviews"))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import map_labels
-from quarry.operators.ordered import assign_chunks, row_index
+from quarry.operators.ordered import assign_chunks, exact_percentiles, row_index
 from quarry.operators.relational import dedup_by_key, rows_at_max
-from quarry.session import scratch_path
+from quarry.session import saved, scratch_path
 from quarry.sources import files
 from quarry.sources.tables import read_table
 
@@ -194,6 +194,39 @@ FROM o
 """
 
 
+#: A record is odd if its rate differs from its group's median by more than this share of it.
+MAX_DEVIATION = 0.1
+
+
+def currency_rates(salaries: DataFrame, odd_records: str, max_deviation: float = MAX_DEVIATION) -> DataFrame:
+    """The exchange rate that salary records imply, per currency and year, and how many records are at odds with it.
+
+    A record's rate is its salary in USD over its salary; records where either is missing or not above 0 are left out, and copies of a
+    record count once.  Odd records are written to the new folder ``odd_records`` with their rate and their group's median.
+    """
+    group = ["salary_currency", "work_year"]
+    once = salaries.where("salary > 0 AND salary_in_usd > 0").select("id", *group, "salary", "salary_in_usd").dropDuplicates(["id"])
+    rates = saved(once.select("id", *group, (F.col("salary_in_usd") / F.col("salary")).alias("rate")), "rates")
+    quantiles = {"min_rate": 0.0, "p25_rate": 0.25, "median_rate": 0.5, "p75_rate": 0.75, "max_rate": 1.0}
+    stats = saved(exact_percentiles(rates, group, "rate", quantiles), "rate-quantiles")
+    judged = rates.join(stats.select(*group, "median_rate"), group)
+    odd = judged.where(F.abs(F.col("rate") - F.col("median_rate")) > max_deviation * F.col("median_rate"))
+    odd.write.parquet(odd_records)
+    counts = salaries.sparkSession.read.schema(odd.schema).parquet(odd_records).groupBy(*group).agg(F.count("*").alias("odd"))
+    return stats.join(counts, group, "left").select(*group, "n", *quantiles, F.coalesce("odd", F.lit(0)).cast("bigint").alias("odd_records"))
+
+
+CURRENCY_RATES_SQL = """
+WITH r AS (SELECT salary_currency, work_year, salary_in_usd / salary AS rate
+           FROM (SELECT DISTINCT id, salary_currency, work_year, salary, salary_in_usd FROM salaries) WHERE salary > 0 AND salary_in_usd > 0),
+m AS (SELECT *, quantile_cont(rate, 0.5) OVER (PARTITION BY salary_currency, work_year) AS median FROM r)
+SELECT salary_currency, work_year, count(*) AS n, min(rate) AS min_rate, quantile_cont(rate, 0.25) AS p25_rate,
+       quantile_cont(rate, 0.5) AS median_rate, quantile_cont(rate, 0.75) AS p75_rate, max(rate) AS max_rate,
+       count(*) FILTER (abs(rate - median) > 0.1 * median) AS odd_records
+FROM m GROUP BY salary_currency, work_year
+"""
+
+
 def _salaries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "salaries")
 
@@ -286,3 +319,7 @@ WHERE normalised_title IN (SELECT normalised_title FROM s GROUP BY 1 HAVING coun
 
 def run_title_variants(spark: SparkSession, folder: str) -> DataFrame:
     return title_variants(_salaries(spark, folder))
+
+
+def run_currency_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return currency_rates(_salaries(spark, folder), scratch_path(spark, "odd-rates"))

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators.ordered import roc_area
 from quarry.plans import census as c
 from tests.oracle import assert_same_rows
 
@@ -67,3 +69,27 @@ def test_answers_agree_with_single_queries(spark, odd):
 def test_country_share_without_countries_is_null(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "record_id bigint, native_country string")
     assert c.country_share(df).first().share is None
+
+
+def test_income_model_judges_people_it_has_not_seen(spark, data_root, capsys):
+    folder = f"{data_root}/sf0.01"
+    people = spark.read.parquet(f"{folder}/census.parquet")
+    judged = c.run_income_model(spark, folder).toPandas()
+    held = people.where("record_id % 5 = 0").toPandas()
+    assert sorted(judged.record_id) == sorted(held.record_id) and judged.probability.between(0, 1).all()
+    assert ((judged.probability >= 0.5) == (judged.predicted == ">50K")).all()
+    high, low = (judged.probability[(judged.salary == x)].to_numpy() for x in (">50K", "<=50K"))
+    area = ((high[:, None] > low).mean() + (high[:, None] == low).mean() / 2).item()
+    assert area >= 0.8 and f"{area:.6f}" in capsys.readouterr().out.replace("\n", " ").split(": ")[1][:8]
+
+    swapped = people.withColumn("salary", F.expr("if(record_id % 5 = 0, if(salary = '>50K', '<=50K', '>50K'), salary)"))
+    again = c.income_model(swapped).toPandas().set_index("record_id").probability
+    assert (again - judged.set_index("record_id").probability).abs().max() < 1e-9
+
+
+def test_roc_area_counts_ties_half(spark):
+    rows = [(0.1, 0), (0.5, 1), (0.5, 0), (0.5, 0), (0.9, 1), (0.2, 1)]
+    frame = spark.createDataFrame(rows, "score double, high int")
+    wins = sum((p > n) + (p == n) / 2 for p, a in rows if a for n, b in rows if not b)
+    assert tuple(roc_area(frame, "score", F.col("high") == 1).first()) == (3, 3, wins / 9)
+    assert tuple(roc_area(frame.where("high = 1"), "score", F.col("high") == 1).first()) == (3, 0, None)

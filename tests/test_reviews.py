@@ -6,6 +6,7 @@ from quarry.plans import reviews as rv
 from tests.oracle import assert_same_rows
 
 CASES = [
+    (rv.run_complaint_words, rv.COMPLAINT_WORDS_SQL),
     (rv.run_version_ratings, rv.VERSION_RATINGS_SQL),
     (rv.run_reply_latency, rv.REPLY_LATENCY_SQL),
     (rv.run_clean, rv.CLEAN_SQL),
@@ -50,3 +51,13 @@ def test_csv_export_keeps_awkward_text(spark, tmp_path):
                                rv.REVIEW_SCHEMA)
     back = rv.csv_export(spark, df, str(tmp_path / "csv"))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_complaint_words_count_once_per_review(spark):
+    # made-up reviews for the test
+    rows = [("a", 1, "Bad bad, BAD app! caf\u00e9"), ("a", 1, "Bad bad, BAD app! caf\u00e9"), ("b", 2, None), ("c", 5, "app 4ever"), ("d", 3, "bad"), ("e", None, "bad")]
+    frame = spark.createDataFrame(rows, "review_id string, score int, content string")
+    got = {r.word: tuple(r)[1:] for r in rv.complaint_words(frame).collect()}
+    assert got == {"bad": (1, 0, 0.5, 0.0, None), "app": (1, 1, 0.5, 1.0, 0.5), "caf": (1, 0, 0.5, 0.0, None), "4ever": (0, 1, 0.0, 1.0, 0.0)}
+    assert [tuple(r)[1:] for r in rv.complaint_words(frame.where("score = 5")).where("word = 'app'").collect()] == [(0, 1, None, 1.0, None)]
+    assert rv.complaint_words(frame.limit(0)).count() == 0

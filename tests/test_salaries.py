@@ -6,6 +6,7 @@ from quarry.plans import salaries as s
 from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = [
+    (s.run_currency_rates, s.CURRENCY_RATES_SQL),
     (s.run_title_variants, s.TITLE_VARIANTS_SQL),
     (s.run_remote_share, s.REMOTE_SHARE_SQL),
     (s.run_titles, s.TITLES_SQL),
@@ -63,3 +64,14 @@ def test_csv_round_trip_unconvertible_becomes_null(spark, tmp_path):
     files.write_csv(df, str(tmp_path / "c"))
     back = files.read_csv_typed(spark, str(tmp_path / "c"), {"id": "bigint", "work_year": "int"})
     assert sorted(tuple(r) for r in back.collect()) == [(1, None), (2, 2021)]
+
+
+def test_odd_records_are_written_with_rate_and_median(spark, tmp_path):
+    # made-up salaries for the test
+    usd = [100, 102, 98, 130, 130, None, 50]
+    rows = [(i, 2023, "EUR", 100, x) for i, x in enumerate(usd)] + [(3, 2023, "EUR", 100, 130), (9, 2023, "eur", 0, 5), (10, 2022, "EUR", 100, 70)]
+    frame = spark.createDataFrame(rows, "id bigint, work_year int, salary_currency string, salary bigint, salary_in_usd bigint")
+    got = {(r.salary_currency, r.work_year): (r.n, r.min_rate, r.median_rate, r.max_rate, r.odd_records) for r in s.currency_rates(frame, str(tmp_path / "odd")).collect()}
+    assert got == {("EUR", 2023): (6, 0.5, 1.01, 1.3, 3), ("EUR", 2022): (1, 0.7, 0.7, 0.7, 0)}
+    odd = spark.read.parquet(str(tmp_path / "odd")).select("id", "rate", "median_rate").collect()
+    assert sorted(map(tuple, odd)) == [(3, 1.3, 1.01), (4, 1.3, 1.01), (6, 0.5, 1.01)]

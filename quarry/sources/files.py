@@ -63,7 +63,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
-def read_csv_schema(spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
+def read_csv_schema(spark: SparkSession, path: str | list[str], schema: StructType | str, line_breaks: bool = True) -> DataFrame:
     """Read CSV with a header line using declared types: no inference pass.
 
     Fields are matched to the schema by position; the header line is skipped.
@@ -161,3 +161,12 @@ def copy_csv_into(spark: SparkSession, table: str, stage: str, line_breaks: bool
     """
     schema = spark.table(table).schema
     read_csv_schema(spark, stage, schema, line_breaks).write.insertInto(table)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to a new name in one step, making folders as needed; fails if the name is taken."""
+    fs, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+    old, new = fs.Path(source), fs.Path(target)
+    new.getFileSystem(conf).mkdirs(new.getParent())
+    exclusive = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    fs.FileContext.getFileContext(old.toUri(), conf).rename(old, new, exclusive)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.session import saved
+from quarry.sources.files import move_file
 
 _BUCKET = "_bucket"
 
@@ -49,9 +50,7 @@ def _publish(spark: SparkSession, path: str, number: int, version: dict) -> None
     out = system.create(aside)
     out.write(bytearray(json.dumps(version).encode()))
     out.close()
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    exclusive = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(aside.toUri(), conf).rename(aside, _hadoop(spark, f"{path}/versions/{number}.json")[0], exclusive)
+    move_file(spark, aside.toString(), f"{path}/versions/{number}.json")
 
 
 def create_keyed_table(spark: SparkSession, path: str, columns: str, key: Sequence[str], buckets: int = 16) -> None:

@@ -59,7 +59,7 @@ def ingested_files(spark: SparkSession, checkpoint: str) -> dict[str, int]:
     return {_local_name(spark, path): stamp for stamp, path in entries}
 
 
-def _landed_files(spark: SparkSession, landing: str) -> dict[str, tuple[int, int]]:
+def landed_files(spark: SparkSession, landing: str) -> dict[str, tuple[int, int]]:
     """Timestamp and length of every data file in the landing folder."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
     found, out = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True), {}
@@ -78,7 +78,7 @@ def archive_ingested(spark: SparkSession, landing: str, checkpoint: str, archive
     """
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     known, moved, reused = ingested_files(spark, checkpoint), [], []
-    for name, (stamp, _) in _landed_files(spark, landing).items():
+    for name, (stamp, _) in landed_files(spark, landing).items():
         if name in known and known[name] != stamp:
             reused.append(name)
         elif name in known and archive:
@@ -133,7 +133,7 @@ def _log_empty_file(name: str) -> None:
 
 def files_without_rows(spark: SparkSession, schema: StructType | str, names: list[str], landing: str) -> list[str]:
     """Those of the landed files that have no row after their header; only short files are opened."""
-    lengths = _landed_files(spark, landing)
+    lengths = landed_files(spark, landing)
     short = [n for n in names if n in lengths and lengths[n][1] <= HEADER_BYTES]
     if not short:
         return []

@@ -65,26 +65,51 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
 WORD_BYTES = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 0 for b in range(256)], np.uint8)
 
 
+def _lone_and_blank(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes of characters that are words of their own, and all bytes of non-ASCII spaces and punctuation.
+
+    The former are those of scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.  The latter are the signs of
+    U+0080 to U+00BF, U+2000 to U+2BFF, U+3000 to U+303F and U+FF00 to U+FF0F.
+    """
+    a = data
+    b, c = (np.concatenate([data[k:], np.zeros(k, np.uint8)])[: len(data)] for k in (1, 2))
+    lone = (a == 0xE3) & (b > 0x80) | (a >= 0xE4) & (a <= 0xE9) | (a == 0xE0) & (b >= 0xB8) & (b <= 0xBB)
+    lone |= (a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F)) | (a == 0xF0) & (b >= 0xA0)
+    wide = (a == 0xE2) & (b < 0xB0) | (a == 0xE3) & (b == 0x80) | (a == 0xEF) & (b == 0xBC) & (c < 0x90)
+    blank = wide | (a == 0xC2)
+    blank[1:] |= blank[:-1].copy()
+    blank[2:] |= wide[:-2]
+    return lone, blank
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of the texts, in order, and the first word of each text.
 
-    A word is a run of ASCII letters and digits and non-ASCII characters; the case of ASCII letters doesn't count.
+    A word is a run of letters and digits, or one character of a script that is written without spaces; the case of ASCII
+    letters doesn't count.  Non-ASCII signs other than common spaces and punctuation count as letters.
     """
     found, starts, begin = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
-    cuts = np.zeros(len(data) + 1, bool)
+    codes, cuts = WORD_BYTES[data], np.zeros(len(data) + 1, bool)
     cuts[at] = True
+    if len(data) and data.max() > 127:
+        lone, blank = _lone_and_blank(data)
+        codes[blank] = 0
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        alone = lone[characters]
+        cuts[characters[alone]] = True
+        cuts[characters[1:][alone[:-1]]] = True
     while begin < len(data):
         end = min(begin + PIECE_BYTES, len(data))
-        while end < len(data) and WORD_BYTES[data[end]] and not cuts[end]:
+        while end < len(data) and codes[end] and not cuts[end]:
             end += 1
-        codes = WORD_BYTES[data[begin:end]]
-        inside = codes != 0
+        piece = codes[begin:end]
+        inside = piece != 0
         first = inside.copy()
         first[1:] &= ~inside[:-1] | cuts[begin + 1 : end]
         first = np.flatnonzero(first)
         if len(first):
             up, down = powers(end - begin)
-            found.append(mix(np.add.reduceat(codes * up, first) * down[first]))
+            found.append(mix(np.add.reduceat(piece * up, first) * down[first]))
             starts.append(first + begin)
         begin = end
     return np.concatenate(found), np.searchsorted(np.concatenate(starts), at)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import texts
@@ -142,15 +142,21 @@ def _open_pairs(items: DataFrame, least: float) -> DataFrame:
 
     Say a isn't similar enough to the head.  Then b can only be similar to a if both have a shingle that the head lacks, or
     if both lie mostly within the head and b has at most ``most`` shingles, which follows from what a shares with the head.
+
+    In the first case they share at least ``least * size - shared`` of either one's extra shingles.  So they meet in one of the
+    first few, if all texts of the bucket put theirs in the same order; with the rarest first, few others do.
     """
     part = least / (1 + least)
     items = items.withColumn("most", F.col("shared") / part - F.col("size") + 1e-6)
-    extra = items.select("*", F.explode("more").alias("key")).drop("more")
-    mixed = extra.groupBy("head", "key").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("head", "key")
-    extra = saved(extra.join(saved(mixed, "open-shingles"), ["head", "key"]), "extra-shingles")
+    needed = F.greatest(F.lit(1), F.ceil(least * F.col("size") - F.col("shared") - 1e-6))
+    extra = items.select("*", (F.size("more") - needed + 1).alias("first"), F.size("more").alias("extras"), F.explode("more").alias("key")).where("first > 0").drop("more")
+    mixed = extra.groupBy("head", "key").agg(F.count("*").alias("n"), F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("head", "key", "n")
+    extra = extra.join(saved(mixed, "open-shingles"), ["head", "key"])
+    # Shingles that only one group has come before all others.
+    own = Window.partitionBy("head", "id")
+    place = F.col("extras") - F.count("*").over(own) + F.row_number().over(own.orderBy("n", "key"))
+    extra = saved(extra.withColumn("place", place).where("place <= first").select("head", "key", "id", "size", "shared", "most", "part", "linked"), "extra-shingles")
     common = _met(extra.where("not linked"), extra, f"least(size_a, size_b) >= {least} * greatest(size_a, size_b)")
-    common = common.groupBy("head", "id_a", "id_b").agg(F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("shared_a", "shared_b", "size_a", "size_b")))
-    common = common.where(F.expr(f"n + least(shared_a, shared_b) >= {part} * (size_a + size_b) - 1e-6"))
 
     within = items.drop("more").where(F.col("most") >= least * F.col("size"))
     step = lambda size: F.floor(F.log(size) * 100)

@@ -1,6 +1,7 @@
 """Weighted MinHash: unbiased signatures, and groups equal to those of a brute-force comparison."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,8 @@ SCHEMA = "doc_id bigint, text string, band string, size string"
 
 
 def multiset(text, width=5):
-    words = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+    # Characters of scripts without spaces (here Thai and Chinese) are words of their own.
+    words = re.sub("([\u0e00-\u0eff\u3040-\u9fff])", r" \1 ", "".join(c if c.isalnum() or "\u0e00" <= c <= "\u0eff" else " " for c in (text or "").lower())).split()
     return Counter(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))) if words else Counter()
 
 
@@ -52,6 +54,13 @@ def made_up_corpus():
                 copy[rng.randrange(len(copy))] = word()
             rows.append(" ".join(copy))
     rows += ["One, two; THREE", "one two three", "one two four", None, None, "", "", "?!", "x y " * 300, "x y " * 290, "x y " * 100]
+    for letters in ("\u4e00\u9fa0", "\u0e01\u0e2e"):
+        base = [chr(rng.randrange(ord(letters[0]), ord(letters[1]))) for _ in range(400)]
+        for edits in (0, 1, 6, 60):
+            copy = list(base)
+            for _ in range(edits):
+                copy[rng.randrange(len(copy))] = rng.choice(base)
+            rows.append("\u201c" + "".join(copy) + "\u3002")
     order = list(range(len(rows)))
     rng.shuffle(order)
     return [(i, rows[k]) for i, k in enumerate(order)]
@@ -79,6 +88,27 @@ def test_groups_equal_brute_force(spark):
     assert len(found) == len(rows)
 
 
+def family(rng, base, edits, n):
+    """Made-up copies of one text, each with some of its words changed."""
+    out = []
+    for _ in range(n):
+        copy = list(base)
+        for _ in range(edits):
+            copy[rng.randrange(len(copy))] = rng.choice("abcdefgh") + str(rng.randrange(9000))
+        out.append(" ".join(copy))
+    return out
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_large_families_with_borderline_members(spark, seed):
+    rng = random.Random(seed)
+    base = [rng.choice("abcdefgh") + str(rng.randrange(900)) for _ in range(120)]
+    near = base[:60] + [w + "x" for w in base[60:66]] + base[66:]
+    rows = list(enumerate(x for edits in (1, 2, 3, 4) for start in (base, near, base[:100]) for x in family(rng, start, edits, 12)))
+    found = near_duplicates(spark.createDataFrame([(i, t, "x", "y") for i, t in rows], SCHEMA), rows=3, bands=60).collect()
+    assert {r.doc_id: r.group_id for r in found} == brute_groups(rows)
+
+
 def test_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 

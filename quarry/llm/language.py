@@ -159,12 +159,18 @@ def run_identify(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_unknown(docs: DataFrame, model: Centroids, least: float = MIN_COSINE) -> DataFrame:
-    """The rows whose text isn't rejected, with all their columns; nothing is shuffled."""
+    """The rows whose text isn't rejected, with all their columns; nothing is shuffled.
+
+    Only the texts go to Python, which answers with a flag for each.  If the model knows no language, because there were no
+    labels to learn from, all texts with a letter stay.
+    """
+    if not model.languages:
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     classify = _classify(model, least)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in texts.blocks(batches):
-            found = classify(iter([batch.select(["doc_id", "text"])]))
-            yield batch.filter(pc.invert(pa.concat_arrays([x.column("rejected") for x in found])))
+    @F.arrow_udf("boolean")
+    def known(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([pa.nulls(len(text)), text], ["doc_id", "text"])
+        return pc.invert(pa.concat_arrays([pa.array([], pa.bool_()), *(x.column("rejected") for x in classify(iter([batch])))]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(known(F.col("text").cast("string")))

@@ -13,9 +13,10 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import texts
@@ -28,7 +29,7 @@ END_ID = 0
 TOKENIZER = "word_bpe_49k.json"
 
 _WIDE, _SHORT = pa.int64(), pa.int32()
-_PIECE = pa.schema([("doc_id", _WIDE), ("piece", _SHORT), ("start", _WIDE), ("length", _WIDE), ("ids", pa.list_(_SHORT)), ("task", _SHORT), ("number", _WIDE)])
+_PIECE = pa.schema([("doc_id", _WIDE), ("piece", _SHORT), ("start", _WIDE), ("length", _WIDE), ("ids", pa.list_(_SHORT)), ("ids_crc32", _WIDE), ("task", _SHORT), ("number", _WIDE)])
 
 
 @dataclass
@@ -102,41 +103,33 @@ def _pieces(content: str, room: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     rows.append((doc_id, piece, at, size, task, seen[size]))
                     seen[size] += 1
             doc_id, piece, start, length, tasks, number = zip(*rows, strict=True)
-            ids = np.frombuffer(b"".join(x + end for x in found), "<i4")
-            listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), _SHORT), pa.array(ids))
-            columns = [doc_id, piece, start, length, listed, tasks, number]
+            data, at = b"".join(x + end for x in found), np.cumsum([0, *length])
+            listed = pa.ListArray.from_arrays(pa.array(at, _SHORT), pa.array(np.frombuffer(data, "<i4")))
+            sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            columns = [doc_id, piece, start, length, listed, sums, tasks, number]
             yield pa.RecordBatch.from_arrays([x if x is listed else pa.array(x, t) for x, t in zip(columns, _PIECE.types, strict=True)], schema=_PIECE)
 
     return run
 
 
-def _places(plan: Plan) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _places(plan: Plan) -> Callable[[Column, Column], Column]:
+    """A function of a piece's length and number: its sequence and its offset there.  Only these two columns go to Python."""
     length, first, sequence, copies, offset = (np.array(x, np.int64) for x in vars(plan).values())
     order = np.lexsort((first, length))
     length, first, sequence, copies, offset = (x[order] for x in (length, first, sequence, copies, offset))
     keys = (length << 48) + first
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, number = (batch.column(x).to_numpy() for x in ("length", "number"))
-            row = np.searchsorted(keys, (size << 48) + number, "right") - 1
-            turn = number - first[row]
-            places = [sequence[row] + turn // copies[row], offset[row] + turn % copies[row] * size]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], *map(pa.array, places)], [*batch.schema.names[:5], "sequence_id", "offset"])
-
-    return run
-
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(size: pd.Series, number: pd.Series) -> pd.DataFrame:
+        row = np.searchsorted(keys, (size.to_numpy() << 48) + number.to_numpy(), "right") - 1
+        turn = number.to_numpy() - first[row]
+        return pd.DataFrame({"sequence_id": sequence[row] + turn // copies[row], "offset": offset[row] + turn % copies[row] * size.to_numpy()})
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same pieces with a checksum in place of their ids."""
-    for batch in batches:
-        data, at = batch.column("ids").flatten().to_numpy().astype("<i4", copy=False), np.cumsum([0, *batch.column("length").to_pylist()])
-        sums = pa.array([zlib.crc32(data[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)], _WIDE)
-        yield batch.set_column(batch.schema.get_field_index("ids"), "ids_crc32", sums)
+    return place
 
 
 def packed(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.
+    """One row per piece: ``doc_id, piece, start, length, ids, ids_crc32, sequence_id, offset``.
 
     A document is its text's ids (NULL and empty texts have none) and one end id; only one longer than ``room`` is cut.  Pieces of a
     sequence follow each other without gaps from offset 0.  ``tokenizer`` is the content of a tokenizer file whose
@@ -145,18 +138,17 @@ def packed(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> Data
     The plan has a few thousand rows at most, whatever the corpus: it depends on ``room`` distinct lengths.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>"
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids array<int>, ids_crc32 bigint"
     pieces = saved(docs.mapInArrow(_pieces(tokenizer, room), f"{schema}, task int, number bigint"), "pieces")
     counts = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     counts = saved(counts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))), "piece-counts")
     plan = make_plan({r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, room)
-    numbered = pieces.join(counts, ["length", "task"]).select(*pieces.columns[:5], (F.col("number") + F.col("before")).alias("number"))
-    return numbered.mapInArrow(_places(plan), f"{schema}, sequence_id bigint, offset bigint")
+    place = _places(plan)("length", F.col("number") + F.col("before")).alias("place")
+    return pieces.join(counts, ["length", "task"]).select(*pieces.columns[:6], place).select(*pieces.columns[:6], "place.*")
 
 
 def run_packed(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences; the ids are given as a checksum."""
     pieces = packed(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file(TOKENIZER))
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
-    return pieces.mapInArrow(_digests, schema)
+    return pieces.drop("ids")

@@ -30,3 +30,12 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert left[-1][4].text == words(2) + "." and left[-1][8].text == words(4) and left[-1][4].n_chars == len(words(2)) + 1
     packed, library = corpus_pipeline.run(spark, str(tmp_path)).collect(), Tokenizer.from_str(tokenizer_file(TOKENIZER))
     assert {r.doc_id: r.ids for r in packed} == {i: [*library.encode(r.text, add_special_tokens=False).ids, 0] for i, r in left[-1].items()}
+
+
+def test_a_corpus_without_labels_or_rows(spark, tmp_path):
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, _cut string"
+    rows = [(1, "some words of a text", None, None, 0, "x"), (2, "!?", None, None, 0, "x"), (3, None, None, None, 0, "x")]
+    frame = spark.createDataFrame(rows, schema)
+    known = corpus_pipeline.known_language(spark, frame, str(tmp_path))
+    assert known.columns == frame.columns and [r.doc_id for r in known.collect()] == [1]
+    assert corpus_pipeline.known_language(spark, frame.limit(0), str(tmp_path)).count() == 0

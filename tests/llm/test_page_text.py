@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 from quarry.llm.page_text import main_text, page_texts, run_page_texts
 
@@ -75,3 +76,38 @@ def test_odd_pages(spark):
     found = page_texts(spark.createDataFrame([(i, None, p, "x", "y") for i, p in pages.items()], SCHEMA)).collect()
     assert {r.page_id: r.text for r in found} == {1: "", 2: "", 3: "plain text", 4: "a", 5: "", 6: "deep", 7: "a < b", 8: "x y\nx y", 9: "q"}
     assert page_texts(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_broken_markup_takes_time_in_proportion():
+    size = 1_000_000
+    pages = {
+        "<b": "x", "<a ": "x", '<a b="': "x", "<a b='>\"": None, "</i>": "x", "<!--": "x", "<b>": "x", "<li><ul>": "x", "<i><p></p>": "x", "<!": "x",
+    }
+    for piece, expected in pages.items():
+        start = time.perf_counter()
+        found = main_text("<p>x</p>" + piece * (size // len(piece)))
+        assert expected is None or found == expected, piece
+        assert time.perf_counter() - start < 20, piece
+    nested = "<div>" * 50_000 + "x" + "</i>" * 50_000
+    assert main_text(nested) == "x"
+
+
+def test_foreign_parts_beside_the_article_stay_out():
+    story = "".join(f"<p>{sentences(200)}</p>" for _ in range(6))
+    other = f"<p>{sentences(180, 'other')}</p>"
+    parts = {
+        "privacy notice": f'<div class="gdpr-box">{other}</div>',
+        "teasers": f'<div class="more"><div><h3><a href="/2">Another story</a></h3>{other}</div><div><a href="/3"><h3>A third</h3></a>{other}</div></div>',
+        "author": f'<div class="author-box">{other}</div>',
+        "legal": f'<div class="legal">{other}</div>',
+        "comments": f'<div id="responses">{other * 20}</div>',
+    }
+    for name, part in parts.items():
+        for kind in ("article", "div"):
+            assert main_text(f"<body>{MENU}<{kind}>{story}</{kind}>{part}</body>").split("\n") == [sentences(200)] * 6, name
+
+
+def test_names_within_the_article_that_only_sound_foreign():
+    lines = [sentences(200), sentences(90, "work"), sentences(90, "past"), sentences(200)]
+    page = f'<p>{lines[0]}</p><p class="related-work">{lines[1]}</p><div class="social-history"><p>{lines[2]}</p></div><p>{lines[3]}</p>'
+    assert main_text(f"<body>{MENU}<article>{page}</article></body>").split("\n") == lines

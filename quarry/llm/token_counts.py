@@ -1,19 +1,22 @@
 """Token counts of whole texts, with huge ones encoded in overlapping chunks.
 
-A chunk that begins in the middle of a word is encoded wrongly at first, and soon falls in step with its
-predecessor.  The counts are spliced where both see the same stable boundary, a visible character before a space: byte-level
-splitting starts anew there, so everything after it has the same tokens in either chunk.  If an overlap holds no such
-boundary, it is widened, in the end to the whole preceding chunk.
+A chunk that begins in the middle of a word is encoded wrongly at first, and soon falls in step with its predecessor.  The
+counts are spliced where a token ends in both chunks and the text itself proves a boundary: a letter or digit before
+punctuation, or a visible character before a space.  Byte-level splitting starts anew there, so everything after it has the
+same tokens in either chunk.  An overlap without such a place is widened, and so is a chunk that has none at all, so
+that no text is encoded over and over.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.llm import texts
 from quarry.llm.tokens import STABLE_CUT, PartEncoder, part_encoder, tokenizer_file
@@ -22,38 +25,60 @@ TOKENIZER = "byte_bpe_50k.json"
 #: Characters of a chunk, and of the first overlap that is tried.
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 64
+#: Ends at a proven boundary.  Only letters and punctuation that every version of Unicode knows as such: Latin, Cyrillic, kana,
+#: Chinese and Korean letters; ASCII, ideographic and full-width punctuation.
+PROVEN = re.compile(
+    r"[0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]"
+    r"(?=[!-/:-@\[-`{-~\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])|\S(?= )"
+)
 #: The number of tokens that a document may have without being marked.
 LIMIT = 512
 
 
-def _boundaries(encoder: PartEncoder, text: str, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the parts of a chunk begin and end, and how many of the chunk's tokens come before each of these places."""
-    parts = STABLE_CUT.split(text[begin:end])
-    encoder.learn([parts])
-    sizes = [(0, 0), *((len(p), len(encoder.ids[p]) // 4) for p in parts)]
-    places, tokens = np.cumsum(np.array(sizes, np.int64), axis=0).T
-    return places + begin, tokens
+def _token_ends(tokenizer: Tokenizer, text: str, begin: int, end: int) -> np.ndarray:
+    """The place in the text where each token of a chunk ends."""
+    offsets = tokenizer.encode(text[begin:end], add_special_tokens=False).offsets
+    return np.fromiter((x[1] for x in offsets), np.int64, len(offsets)) + begin
 
 
-def count_tokens(encoder: PartEncoder, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
+def _chunk_end(text: str, begin: int, after: int, size: int) -> int:
+    """Where a chunk ends that holds a proven boundary behind ``after``; the end of the text if there is none."""
+    end = begin + size
+    while end < len(text) and not PROVEN.search(text, after, end):
+        after, end = max(after, end - 2), 2 * end - begin
+    return min(end, len(text))
+
+
+def _overlap_begin(text: str, after: int, end: int, width: int) -> int:
+    """Where an overlap of at least this width begins that holds a proven boundary."""
+    while end - width > after and not PROVEN.search(text, end - width, end):
+        width *= 2
+    return max(after, end - width)
+
+
+def count_tokens(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
     """The tokens of one text, encoded chunk by chunk."""
-    begin, end, counted, total = 0, min(chunk, len(text)), 0, 0
-    places, tokens = _boundaries(encoder, text, begin, end)
+    # A special string within the text is whole in one of two chunks if their overlap is at least as long.
+    least = max((len(x.content) for x in tokenizer.get_added_tokens_decoder().values()), default=0)
+    overlap, chunk = max(overlap, least), max(chunk, 2 * least)
+    total, counted, end = 0, 0, _chunk_end(text, 0, 0, chunk)
+    ends = _token_ends(tokenizer, text, 0, end)
     while end < len(text):
-        further, width = min(end + chunk, len(text)), overlap
+        width = overlap
         while True:
-            start = max(begin, end - width)
-            ahead = _boundaries(encoder, text, start, further)
-            common = np.intersect1d(places[1:-1], ahead[0][1:-1])
-            common = common[common > counted]
-            if len(common) or start == begin:
+            begin = _overlap_begin(text, counted, end, width)
+            further = _chunk_end(text, begin, end, end - begin + chunk)
+            ahead = _token_ends(tokenizer, text, begin, further)
+            places = np.array([x.end() for x in PROVEN.finditer(text, begin, end)], np.int64)
+            common = np.intersect1d(np.intersect1d(ends, ahead), places[places > counted])
+            if len(common) or begin == counted:
                 break
-            width *= 4
+            width = 2 * (end - begin)
         if len(common):
-            total += int(tokens[np.searchsorted(places, common[0])] - tokens[np.searchsorted(places, counted)])
+            total += int(np.searchsorted(ends, common[0], "right") - np.searchsorted(ends, counted, "right"))
             counted = int(common[0])
-        begin, end, (places, tokens) = start, further, ahead
-    return total + int(tokens[-1] - tokens[np.searchsorted(places, counted)])
+        end, ends = further, ahead
+    return total + int(len(ends) - np.searchsorted(ends, counted, "right"))
 
 
 def _counts(content: str, chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -63,7 +88,7 @@ def _counts(content: str, chunk: int) -> Callable[[Iterator[pa.RecordBatch]], It
             values = [t or "" for t in batch.column("text").to_pylist()]
             parts = [STABLE_CUT.split(t) if len(t) <= chunk else [] for t in values]
             short = [len(x) // 4 for x in encoder.encode(parts)]
-            counts = [n if len(t) <= chunk else count_tokens(encoder, t, chunk) for t, n in zip(values, short, strict=True)]
+            counts = [n if len(t) <= chunk else count_tokens(encoder.tokenizer, t, chunk) for t, n in zip(values, short, strict=True)]
             sizes = np.diff(texts.text_bytes(batch.column("text"))[1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 

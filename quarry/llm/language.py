@@ -2,7 +2,7 @@
 
 Texts become TF-IDF vectors of hashed byte n-grams, scaled to length one.  Each language has several
 centroids, found by clustering its labelled texts, and a text gets the language of the centroid with the highest
-cosine.  A text that is far from every centroid is rejected.
+cosine.  A text that is much farther from every centroid than labelled texts of its size is rejected.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ LENGTHS = (1, 2, 3)
 #: Different labelled texts to learn from, in all languages together; the vectors of these are collected.
 SAMPLE_ROWS = 2400
 CENTROIDS = 3
-#: The lowest cosine to the nearest centroid at which a text still counts as being in a known language.
-MIN_COSINE = 0.05
+#: A text counts as being in a known language down to this share of the cosine that nearly all labelled texts of its size reach.
+LEAST_SHARE = 0.4
 #: Texts that are counted at a time.
 _ROWS = 256
 
@@ -35,11 +35,12 @@ _LETTERS = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256
 
 @dataclass
 class Centroids:
-    """What was learned: a weight for each dimension, unit vectors, and the language of each."""
+    """What was learned: a weight for each dimension, unit vectors, the language of each, and the lowest cosine by size of text."""
 
     weights: np.ndarray
     vectors: np.ndarray
     languages: list[str]
+    least: np.ndarray
 
 
 def ngram_counts(column: pa.Array) -> np.ndarray:
@@ -80,6 +81,34 @@ def _clusters(vectors: np.ndarray, k: int) -> np.ndarray:
     return _unit(centres)
 
 
+def _centroids(vectors: np.ndarray, langs: np.ndarray, k: int) -> tuple[np.ndarray, list[str]]:
+    """Up to ``k`` centroids for every language, and the language of each."""
+    parts = {lang: _clusters(vectors[langs == lang], k) for lang in sorted(set(langs))}
+    return np.concatenate([*parts.values()]).astype(np.float32), [lang for lang, x in parts.items() for _ in x]
+
+
+def _sizes(counts: np.ndarray) -> np.ndarray:
+    """The size class of each text: its number of different n-grams, as a power of two."""
+    return np.log2(np.maximum((counts > 0).sum(axis=1), 1)).astype(np.int64)
+
+
+def _least_cosines(vectors: np.ndarray, langs: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """For each size class, the lowest cosine of a text in a known language.
+
+    Each half of the labelled texts meets centroids of the other half, since texts are closer to centroids that they helped to make.
+    Longer texts are closer to their centroids, so no class asks for more than a larger one.
+    """
+    cosines, odd = np.zeros(len(vectors)), np.arange(len(vectors)) % 2 == 1
+    for half in (odd, ~odd):
+        if half.any() and not half.all():
+            cosines[half] = (vectors[half] @ _centroids(vectors[~half], langs[~half], k)[0].T).max(axis=1)
+    lowest = np.full(DIMENSIONS.bit_length(), np.inf)
+    for size in set(sizes):
+        lowest[size] = np.quantile(cosines[sizes == size], 0.01)
+    lowest[max(sizes) :] = lowest[max(sizes)]
+    return LEAST_SHARE * np.minimum.accumulate(lowest[::-1])[::-1]
+
+
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.blocks(batches):
         for begin in range(0, len(batch), _ROWS):
@@ -97,7 +126,7 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
     labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
     sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
     if not sizes:
-        return Centroids(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [])
+        return Centroids(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(DIMENSIONS.bit_length()))
     each = max(1, sample_rows // len(sizes))
     # Twice as many as needed and some more, as the counts are estimates; only these are compared and ranked.
     limits = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (2 * each + 50) / max(n, 1)) * 2.0**64 - 2.0**63)))
@@ -107,14 +136,11 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
     tf = np.frombuffer(b"".join(rows.column("tf").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     langs = np.array(rows.column("lang").to_pylist(), object)
     weights = (np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors, names, parts = _unit(tf * weights), [], []
-    for lang in sorted(set(langs)):
-        parts.append(_clusters(vectors[langs == lang], centroids))
-        names += [lang] * len(parts[-1])
-    return Centroids(weights, np.concatenate(parts).astype(np.float32), names)
+    vectors = _unit(tf * weights)
+    return Centroids(weights, *_centroids(vectors, langs, centroids), _least_cosines(vectors, langs, _sizes(tf), centroids))
 
 
-def _classify(model: Centroids, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _classify(model: Centroids, least: float | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = np.array([*model.languages, "und"], object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,11 +148,12 @@ def _classify(model: Centroids, least: float) -> Callable[[Iterator[pa.RecordBat
             for begin in range(0, len(batch), _ROWS):
                 part = batch.slice(begin, _ROWS)
                 lettered = pc.fill_null(pc.match_substring_regex(part.column("text"), r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                vectors = _unit(np.log1p(ngram_counts(part.column("text")).astype(np.float32)) * model.weights)
+                counts = ngram_counts(part.column("text"))
+                vectors = _unit(np.log1p(counts.astype(np.float32)) * model.weights)
                 cosines = np.concatenate([vectors @ model.vectors.T, np.full((len(part), 1), -1.0)], axis=1)
                 best = np.where(lettered, np.argmax(cosines, axis=1), len(names) - 1)
                 score = np.where(best < len(names) - 1, np.clip(cosines[np.arange(len(part)), best], 0, 1), 0.0)
-                known = (best < len(names) - 1) & (score >= least)
+                known = (best < len(names) - 1) & (score >= (model.least[_sizes(counts)] if least is None else least))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score.astype(np.float64)), pa.array(~known)],
                     ["doc_id", "lang_pred", "score", "rejected"],
@@ -135,11 +162,12 @@ def _classify(model: Centroids, least: float) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-def identify(docs: DataFrame, model: Centroids, least: float = MIN_COSINE) -> DataFrame:
+def identify(docs: DataFrame, model: Centroids, least: float | None = None) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for every row, from its whole text alone.
 
     ``score`` is the cosine to the nearest centroid.  A text that is NULL or has no letter is ``und`` with score 0 and
-    rejected; a text whose score is below ``least`` keeps its nearest language but is rejected.
+    rejected; a text whose score is below ``least``, by default what the model learned for texts of its size, keeps its nearest
+    language but is rejected.
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -158,7 +186,7 @@ def run_identify(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def without_unknown(docs: DataFrame, model: Centroids, least: float = MIN_COSINE) -> DataFrame:
+def without_unknown(docs: DataFrame, model: Centroids, least: float | None = None) -> DataFrame:
     """The rows whose text isn't rejected, with all their columns; nothing is shuffled.
 
     Only the texts go to Python, which answers with a flag for each.  If the model knows no language, because there were no

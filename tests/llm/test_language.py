@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy on the sample tables, and odd texts."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -51,3 +53,17 @@ def test_nothing_to_learn_from_and_no_rows(spark, model):
     empty = spark.createDataFrame([], SCHEMA)
     assert identify(empty, model).count() == 0
     assert identify(spark.createDataFrame([(1, "the", "en", "x")], SCHEMA), learn(empty)).first().lang_pred == "und"
+
+
+def test_unlearned_languages_are_rejected(spark, sf001):
+    """Polish, Finnish and Turkish sentences, and letters made up at random for the test."""
+    letters = random.Random(3)
+    texts = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+        " ".join("".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=letters.randrange(2, 9))) for _ in range(2000)),
+    ]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    found = identify(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], SCHEMA), learn(docs)).collect()
+    assert [x.rejected for x in found] == [True] * 4

@@ -98,10 +98,10 @@ def _least_cosines(vectors: np.ndarray, langs: np.ndarray, sizes: np.ndarray, k:
     Each half of the labelled texts meets centroids of the other half, since texts are closer to centroids that they helped to make.
     Longer texts are closer to their centroids, so no class asks for more than a larger one.
     """
-    cosines, odd = np.zeros(len(vectors)), np.arange(len(vectors)) % 2 == 1
-    for half in (odd, ~odd):
-        if half.any() and not half.all():
-            cosines[half] = (vectors[half] @ _centroids(vectors[~half], langs[~half], k)[0].T).max(axis=1)
+    cosines = np.zeros(len(vectors))
+    if len(vectors) > 1:
+        for half, other in ((slice(0, None, 2), slice(1, None, 2)), (slice(1, None, 2), slice(0, None, 2))):
+            cosines[half] = (vectors[half] @ _centroids(vectors[other], langs[other], k)[0].T).max(axis=1)
     lowest = np.full(DIMENSIONS.bit_length(), np.inf)
     for size in set(sizes):
         lowest[size] = np.quantile(cosines[sizes == size], 0.01)
@@ -113,7 +113,7 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in texts.blocks(batches):
         for begin in range(0, len(batch), _ROWS):
             part = batch.slice(begin, _ROWS)
-            tf = np.log1p(ngram_counts(part.column("text"))).astype(np.float32)
+            tf = np.log1p(ngram_counts(part.column("text"))).astype(np.float16)
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([x.tobytes() for x in tf], pa.binary())], ["lang", "tf"])
 
 
@@ -133,11 +133,19 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, centroids: int =
     lowest = labelled.where(F.col("hash") <= limits[F.col("lang")]).dropDuplicates(["lang", "hash"])
     picked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= each)
     rows = picked.select("text", "lang").mapInArrow(_vectors, "lang string, tf binary").toArrow()
-    tf = np.frombuffer(b"".join(rows.column("tf").to_pylist()), np.float32).reshape(-1, DIMENSIONS)
     langs = np.array(rows.column("lang").to_pylist(), object)
-    weights = (np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))) + 1).astype(np.float32)
-    vectors = _unit(tf * weights)
-    return Centroids(weights, *_centroids(vectors, langs, centroids), _least_cosines(vectors, langs, _sizes(tf), centroids))
+    # The vectors are most of what the session's process holds: they are copied and scaled once, in place.
+    vectors, at = np.empty((len(langs), DIMENSIONS), np.float32), 0
+    for chunk in rows.column("tf").chunks:
+        for x in chunk:
+            vectors[at] = np.frombuffer(x.as_buffer(), np.float16)
+            at += 1
+    del rows
+    sizes = _sizes(vectors)
+    weights = (np.log((1 + len(vectors)) / (1 + np.count_nonzero(vectors, axis=0))) + 1).astype(np.float32)
+    vectors *= weights
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
+    return Centroids(weights, *_centroids(vectors, langs, centroids), _least_cosines(vectors, langs, sizes, centroids))
 
 
 def _classify(model: Centroids, least: float | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -144,7 +144,7 @@ def ordered_scan(
         out[k] = F.col(f"_y_{k}") + F.col(f"_cc_{k}") + F.col(f"_x_{k}")
     result = joined.withColumns(out)
     helpers = [c for c in result.columns
-               if c.startswith(("_v_", "_p_", "_q_", "_c_", "_l_", "_f_", "_cc_", "_o_", "_b_", "_x_", "_y_"))]
+               if c not in df.columns and c.startswith(("_v_", "_p_", "_q_", "_c_", "_l_", "_f_", "_cc_", "_o_", "_b_", "_x_", "_y_"))]
     return result.drop(_PART, "_first", *helpers)
 
 

@@ -16,7 +16,7 @@ import inspect
 
 from quarry.session import local_session
 
-MODULES = ["census", "dormitory", "readings", "rental", "reviews", "salaries"]
+MODULES = ["census", "dormitory", "readings", "rental", "rental_planning", "reviews", "salaries"]
 
 
 def reports() -> dict[str, tuple[object, str]]:

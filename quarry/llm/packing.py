@@ -11,6 +11,8 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm import texts
+from quarry.llm.token_files import PieceIds
 from quarry.llm.tokens import part_encoder, tokenizer_file
 from quarry.session import saved
 
@@ -89,25 +92,42 @@ def make_plan(counts: dict[int, int], room: int = SEQUENCE_TOKENS) -> Plan:
     return plan
 
 
+class WordIds(PieceIds):
+    """Ids of pieces for a tokenizer whose splitting drops white space, so that pieces can be encoded one by one."""
+
+    def encode_new(self, data: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pieces = [data[a:b].tobytes().decode() for a, b in zip(begins, begins + sizes, strict=True)]
+        found = [x.ids for x in self.encoder.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        counts = np.array([len(x) for x in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), np.cumsum(counts) - counts, counts
+
+
+@lru_cache(maxsize=1)
+def _word_ids(content: str) -> WordIds:
+    """One memory of pieces per worker process."""
+    return WordIds(part_encoder(content))
+
+
 def _pieces(content: str, room: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, task = part_encoder(content), np.zeros(room + 1, np.int64), TaskContext.get().partitionId()
+        words, seen, task = _word_ids(content), np.zeros(room + 1, np.int64), TaskContext.get().partitionId()
         for batch in texts.blocks(batches):
-            rows = []
-            found = encoder.encode([(t or "").split(" ") for t in batch.column("text").to_pylist()])
-            end = END_ID.to_bytes(4, "little")
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), found, strict=True):
-                tokens = len(ids) // 4 + 1
-                for piece, at in enumerate(range(0, tokens, room)):
-                    size = min(room, tokens - at)
-                    rows.append((doc_id, piece, at, size, task, seen[size]))
-                    seen[size] += 1
-            doc_id, piece, start, length, tasks, number = zip(*rows, strict=True)
-            data, at = b"".join(x + end for x in found), np.cumsum([0, *length])
-            listed = pa.ListArray.from_arrays(pa.array(at, _SHORT), pa.array(np.frombuffer(data, "<i4")))
-            sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-            columns = [doc_id, piece, start, length, listed, sums, tasks, number]
-            yield pa.RecordBatch.from_arrays([x if x is listed else pa.array(x, t) for x, t in zip(columns, _PIECE.types, strict=True)], schema=_PIECE)
+            ids, begins = words.encode(batch.column("text"))
+            ids = np.insert(ids, begins[1:], END_ID).astype("<i4")
+            tokens = np.diff(begins) + 1
+            pieces = -(-tokens // room)
+            doc = np.repeat(np.arange(len(batch)), pieces)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(room, tokens[doc] - piece * room)
+            order = np.argsort(length, kind="stable")
+            ranked, number = length[order], np.empty(len(doc), np.int64)
+            number[order] = seen[ranked] + np.arange(len(doc)) - np.searchsorted(ranked, ranked)
+            seen += np.bincount(length, minlength=room + 1)
+            at = np.concatenate([[0], np.cumsum(length)])
+            listed = pa.ListArray.from_arrays(pa.array(at, _SHORT), pa.array(ids))
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            columns = [batch.column("doc_id").take(pa.array(doc)), piece, piece * room, length, listed, sums, np.full(len(doc), task), number]
+            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(columns, _PIECE.types, strict=True)], schema=_PIECE)
 
     return run
 

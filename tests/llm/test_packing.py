@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quarry.llm.packing import TOKENIZER, fullest, make_plan, packed, run_packed
-from quarry.llm.tokens import tokenizer_file
+from quarry.llm.packing import TOKENIZER, WordIds, fullest, make_plan, packed, run_packed
+from quarry.llm.tokens import part_encoder, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, length string, task string"
 
@@ -62,6 +63,20 @@ def test_odd_texts(spark):
     assert packed(frame.limit(0), tokenizer_file(TOKENIZER)).count() == 0
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    """Made-up text: a word before a comma, a full stop or a line break is the same piece as before a space."""
+    words = WordIds(part_encoder(tokenizer_file(TOKENIZER)))
+    asked, encode_new = [], words.encode_new
+    words.encode_new = lambda data, begins, sizes: asked.extend(bytes(data[a : a + n]) for a, n in zip(begins, sizes, strict=True)) or encode_new(data, begins, sizes)
+    text = "so a word, a word. a word; a word\na word! don't <|endoftext|>, x\u0301=\u0338 \u0301y  'll 's,'s"
+    library = Tokenizer.from_str(tokenizer_file(TOKENIZER))
+    for _ in range(2):
+        ids, begins = words.encode(pa.array([text, None, text]))
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids * 2
+        assert begins.tolist() == [0, len(ids) // 2, len(ids) // 2, len(ids)]
+    assert asked.count(b" word") == 1 and len(asked) == len(set(asked))
+
+
 def test_sample_documents_leave_nearly_no_space(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     sequences, tokens = check(run_packed(spark, sf001).collect(), texts, 2048)
